@@ -13,11 +13,15 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proofdesk.operators import matching
-from proofdesk.plans import ledger, pricing, reports, scorecard
+from proofdesk.plans import imports, ledger, pricing, reports, scorecard
+from proofdesk.session import new_run_dir
 from proofdesk.settings import LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID
-from proofdesk.sources.tables import Tables
+from proofdesk.sinks.catalog import TableCatalog
+from proofdesk.sources import delimited, manifest
+from proofdesk.sources.tables import TABLE_NAMES, Tables
 
 # The reading of the clock the daily runs are made for.
 RUN_AS_OF = datetime(2024, 11, 13, 14, 30, 0)
@@ -226,3 +230,126 @@ def approx_card_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def approx_top_surveys_by_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.top_surveys_by_cards(t.timecards, t.staged_jobs)
+
+
+# ---------------------------------------------------------------- imports
+
+# Manifest entries the single-entry runs below load.
+STAFF_ENTRY = "Staff list"
+PRICING_ENTRY = "Pricing sheet"
+EXPORT_ENTRY = "Job export"
+
+
+def _target_schemas(t: Tables) -> dict:
+    targets = [r.target_table for r in t.import_manifest.select("target_table").distinct().collect()]
+    return {name: t.schema_of(name) for name in sorted(targets) if name in TABLE_NAMES}
+
+
+def _matches(t: Tables) -> DataFrame:
+    return manifest.match_files(t.import_manifest, t.landed_files)
+
+
+def _workspace(spark: SparkSession, tables_dir: str, label: str):
+    """A fresh run folder and database whose import targets start as copies of the given tables."""
+    t = Tables(spark, tables_dir)
+    run_dir = new_run_dir(spark, label)
+    catalog = TableCatalog.create(spark, run_dir)
+    for name in _target_schemas(t):
+        catalog.save(name, getattr(t, name))
+    return t, run_dir, catalog
+
+
+def check_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return manifest.check_arrivals(t.import_manifest, t.landed_files)
+
+
+def read_delimited_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delimited.read_delimited_lines(Tables(spark, tables_dir).landed_lines)
+
+
+def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return imports.validate_records(_matches(t), t.landed_lines, _target_schemas(t)).select(
+        *imports.VALIDATION_COLUMNS)
+
+
+def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return imports.reject_report(imports.validate_records(_matches(t), t.landed_lines,
+                                                          _target_schemas(t)))
+
+
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return manifest.load_counts(_matches(t), t.landed_lines)
+
+
+def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    counts = spark.createDataFrame([(k, len(v.fields)) for k, v in _target_schemas(t).items()],
+                                   "target_table string, columns int")
+    return manifest.header_drift_report(_matches(t), t.landed_lines, counts)
+
+
+def import_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, run_dir, catalog = _workspace(spark, tables_dir, "import")
+    return imports.import_files(spark, t.import_manifest, t.landed_files, t.landed_lines,
+                                catalog, run_dir)
+
+
+def import_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return imports.run_summary(import_files(spark, tables_dir), t.import_manifest, RUN_DATE)
+
+
+def _load_entry(spark: SparkSession, tables_dir: str, label: str, where) -> tuple:
+    t, run_dir, catalog = _workspace(spark, tables_dir, label)
+    audit = imports.import_files(spark, t.import_manifest.where(where), t.landed_files,
+                                 t.landed_lines, catalog, run_dir)
+    return catalog, audit
+
+
+def load_with_hooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    catalog, _ = _load_entry(spark, tables_dir, "staff", F.col("name") == STAFF_ENTRY)
+    return catalog.table("reviewers")
+
+
+def load_all_or_nothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    catalog, _ = _load_entry(spark, tables_dir, "pricing", F.col("name") == PRICING_ENTRY)
+    return catalog.table("survey_config")
+
+
+def load_staged_jobs_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    catalog, _ = _load_entry(spark, tables_dir, "export", F.col("name") == EXPORT_ENTRY)
+    return catalog.table("staged_jobs")
+
+
+def load_timecards_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, run_dir, catalog = _workspace(spark, tables_dir, "timecards")
+    before = set(catalog.data_files("timecards"))
+    imports.import_files(spark, t.import_manifest.where(F.col("target_table") == "timecards"),
+                         t.landed_files, t.landed_lines, catalog, run_dir)
+    added = [f for f in catalog.data_files("timecards") if f not in before]
+    schema = catalog.table("timecards").schema
+    if not added:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*added)
+
+
+def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, run_dir, catalog = _workspace(spark, tables_dir, "quarantine")
+    return imports.quarantine_import(spark, _matches(t), t.landed_lines, catalog, run_dir)
+
+
+def import_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, run_dir, catalog = _workspace(spark, tables_dir, "restart")
+    args = (spark, t.import_manifest, t.landed_files, t.landed_lines, catalog, run_dir)
+    entries = sorted(r.entry_id for r in t.import_manifest.select("entry_id").collect())
+    # Stop part way: inside the middle entry, after its rows were appended but before it finished.
+    stop = imports.StopAt(entries[len(entries) // 2], "append")
+    try:
+        imports.import_files(*args, stop=stop)
+    except imports.ImportStopped:
+        pass
+    return imports.import_files(*args)
