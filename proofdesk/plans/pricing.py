@@ -186,3 +186,27 @@ def reappend_candidates(jobs: DataFrame, ledger: DataFrame, as_of,
     return (per_job.where(F.col("_recent") == 0)
                    .join(staged, "job_id", "left_semi")
                    .select("job_id", "ledger_rows", "latest_due"))
+
+
+# ---------------------------------------------------------------- appending to the ledger
+
+def append_new_jobs(spark, jobs: DataFrame, config: DataFrame, overrides: DataFrame,
+                    catalog, ledger_table: str, as_of, staging_dir: str,
+                    days: int | None = LEDGER_LOOKBACK_DAYS) -> tuple[DataFrame, int]:
+    """Append ``new_jobs`` to the ledger table in one write; returns (appended rows, count).
+
+    The rows are computed against the ledger as it is before the run and written to a staging
+    folder first, so the append neither sees its own rows nor recomputes after the write. The
+    append itself is a single committed write job: if it fails, no file of it becomes visible
+    and the ledger keeps exactly its earlier rows.
+    """
+    import uuid
+
+    ledger_rows = catalog.table(ledger_table)
+    rows = new_jobs(jobs, config, overrides, ledger_rows, as_of, days)
+    path = f"{staging_dir.rstrip('/')}/append-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    staged = spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    count = staged.count()
+    catalog.append(ledger_table, staged)
+    return staged, count

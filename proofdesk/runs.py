@@ -19,6 +19,7 @@ from proofdesk.operators import matching
 from proofdesk.plans import imports, ledger, pricing, reports, scorecard
 from proofdesk.session import new_run_dir
 from proofdesk.settings import LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID
+from proofdesk.sinks import files
 from proofdesk.sinks.catalog import TableCatalog
 from proofdesk.sources import delimited, manifest
 from proofdesk.sources.tables import TABLE_NAMES, Tables
@@ -353,3 +354,56 @@ def import_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     except imports.ImportStopped:
         pass
     return imports.import_files(*args)
+
+
+# ---------------------------------------------------------------- ledger writes
+
+def _ledger_workspace(spark: SparkSession, tables_dir: str, label: str):
+    t = Tables(spark, tables_dir)
+    run_dir = new_run_dir(spark, label)
+    catalog = TableCatalog.create(spark, run_dir)
+    catalog.save("job_ledger", t.job_ledger)
+    return t, run_dir, catalog
+
+
+def append_new_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, run_dir, catalog = _ledger_workspace(spark, tables_dir, "append")
+    rows, _ = pricing.append_new_jobs(spark, t.staged_jobs, t.survey_config, t.match_overrides,
+                                      catalog, "job_ledger", RUN_AS_OF, run_dir,
+                                      LEDGER_LOOKBACK_DAYS)
+    return rows
+
+
+def append_new_jobs_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, run_dir, catalog = _ledger_workspace(spark, tables_dir, "rerun")
+    args = (spark, t.staged_jobs, t.survey_config, t.match_overrides, catalog, "job_ledger",
+            RUN_AS_OF, run_dir, LEDGER_LOOKBACK_DAYS)
+    pricing.append_new_jobs(*args)
+    second, _ = pricing.append_new_jobs(*args)
+    return second
+
+
+def ledger_upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    run_dir = new_run_dir(spark, "current")
+    catalog = TableCatalog.create(spark, run_dir)
+    catalog.save("job_current", ledger.ledger_latest_per_job(t.job_ledger).drop("appends"))
+    incoming = pricing.new_jobs(t.staged_jobs, t.survey_config, t.match_overrides, t.job_ledger,
+                                RUN_AS_OF, LEDGER_LOOKBACK_DAYS)
+    catalog.replace("job_current", ledger.upsert_current(catalog.table("job_current"), incoming))
+    return catalog.table("job_current")
+
+
+# ---------------------------------------------------------------- scorecard outputs
+
+def scorecard_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    card = reviewer_scorecard(spark, tables_dir)
+    path = f"{new_run_dir(spark, 'scorecard-csv')}/scorecard"
+    files.write_csv(card, path)
+    return files.read_csv(spark, path, card.schema)
+
+
+def scorecard_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'scorecard-snapshots')}/snapshots"
+    files.write_date_partition(reviewer_scorecard(spark, tables_dir), path, "snapshot_date", RUN_DATE)
+    return files.read_date_partition(spark, path, "snapshot_date", RUN_DATE)

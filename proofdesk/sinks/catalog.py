@@ -109,3 +109,10 @@ class TableCatalog:
         with self.current():
             self.spark.sql(statement).collect()
         return True
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Make ``df`` the table's content by writing a new version folder and pointing the
+        table at it, so ``df`` may read the table it replaces."""
+        new = self.new_version_path(name)
+        df.write.format("parquet").save(new)
+        self.point_at(name, new)
