@@ -14,7 +14,9 @@ Periods are computed from one ``as_of`` reading of the clock.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofdesk.functions.dates import (
@@ -182,3 +184,156 @@ def finished_not_credited(timecards: DataFrame, reviewers: DataFrame, jobs: Data
                       .select("job_id", "last_mgr_id",
                               F.coalesce(F.col("proofer_cards"), F.lit(0)).cast("bigint")
                               .alias("proofer_cards")))
+
+
+# ---------------------------------------------------------------- many readings of the clock
+
+def _period_days(clock: DataFrame, period: str) -> DataFrame:
+    """(key, lo, hi, day) for every day that ``period`` of each reading of the clock touches."""
+    lo, hi = period_bounds(F.col("as_of"))[period]
+    return (clock.select("key", lo.alias("_lo"), hi.alias("_hi"))
+                 .select("key", "_lo", "_hi",
+                         F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias("_day")))
+
+
+def _in_windows(facts: DataFrame, ts: str, clock: DataFrame, period: str) -> DataFrame:
+    """Fact rows paired with each reading of the clock whose ``period`` holds their ``ts``.
+
+    Facts join a small table of (reading, day) on the day of ``ts``, then the exact bounds are
+    tested; a fact meets only the readings whose period touches its day, and no fact is shuffled.
+    """
+    days = small_side(_period_days(clock, period))
+    t = F.col(ts)
+    return (facts.join(days, F.to_date(t) == F.col("_day"))
+                 .where((t >= F.col("_lo")) & (t <= F.col("_hi")))
+                 .drop("_lo", "_hi", "_day"))
+
+
+def _since_year_start(facts: DataFrame, ts: str, clock: DataFrame, aggs: dict) -> DataFrame:
+    """Per (mgr_id, key): aggregates over fact rows from 1 January of the reading's year on,
+    with no upper bound. Facts are reduced per (mgr_id, year) first; the few yearly rows are then
+    summed over the years at or after each reading's year.
+
+    ``aggs`` maps an output name to a per-row value whose sum is wanted.
+    """
+    yearly = facts.groupBy("mgr_id", F.year(F.col(ts)).alias("_y")).agg(
+        *[F.sum(v).alias(n) for n, v in aggs.items()])
+    years = small_side(clock.select("key", F.year("as_of").alias("_ay")))
+    return (yearly.join(years, F.col("_y") >= F.col("_ay"))
+                  .groupBy("mgr_id", "key").agg(*[F.sum(n).alias(n) for n in aggs]))
+
+
+def _conditional_sum(total_rows: str, rows_in: str, sum_in: str) -> F.Column:
+    """A period sum that adds 0 for rows outside the period: NULL only when every row is in
+    the period with a NULL value, 0 when no row is in it."""
+    return (F.when(F.coalesce(F.col(rows_in), F.lit(0)) < F.col(total_rows),
+                   F.coalesce(F.col(sum_in), F.lit(0)))
+             .otherwise(F.col(sum_in)))
+
+
+def reviewer_scorecards(reviewers: DataFrame, timecards: DataFrame, jobs: DataFrame,
+                        config: DataFrame, readings: list[tuple], key_name: str = "key",
+                        qa_survey_id: int = QA_SURVEY_ID) -> DataFrame:
+    """The scorecard for many readings of the clock at once.
+
+    ``readings`` lists (key, as_of) pairs. Each key's rows equal ``reviewer_scorecard`` at its
+    ``as_of``, with the key in front as ``key_name``. Facts are scanned once: bounded periods
+    are matched through a small table of (reading, day) windows, year-to-date figures through
+    yearly partial sums, and ranks are taken within each reading.
+    """
+    spark = timecards.sparkSession
+    clock = spark.createDataFrame([(k, to_datetime(a)) for k, a in readings],
+                                  ["key", "as_of"]).select(
+        "key", F.col("as_of").cast("timestamp_ntz").alias("as_of"))
+    bounded = ("mtd", "wtd", "lw")
+
+    # time: all timecards of every reviewer
+    cards = timecards.select("mgr_id", "out_ts", card_minutes(timecards).alias("_m"))
+    t_total = cards.groupBy("mgr_id").agg(F.count(F.lit(1)).alias("_t_rows"),
+                                          F.sum("_m").alias("time_ytd"))
+    t_parts = [(_in_windows(cards, "out_ts", clock, p).groupBy("mgr_id", "key")
+                .agg(F.count(F.lit(1)).alias(f"_t_n_{p}"), F.sum("_m").alias(f"_t_s_{p}")))
+               for p in bounded]
+
+    # productivity: last cards credited to proofers
+    credited = credited_jobs(last_card_per_job(timecards), reviewers, jobs, config).select(
+        "mgr_id", "out_ts", "finished", "est_minutes")
+    c_total = credited.groupBy("mgr_id").agg(F.count(F.lit(1)).alias("_c_rows"))
+    c_parts = [_since_year_start(credited.where(F.col("out_ts").isNotNull()), "out_ts", clock,
+                                 {"_c_n_ytd": F.lit(1), "_c_s_ytd": F.col("est_minutes"),
+                                  "finished_ytd": F.col("finished").cast("long")})]
+    c_parts += [(_in_windows(credited, "out_ts", clock, p).groupBy("mgr_id", "key")
+                 .agg(F.count(F.lit(1)).alias(f"_c_n_{p}"), F.sum("est_minutes").alias(f"_c_s_{p}"),
+                      F.count_if("finished").alias(f"finished_{p}")))
+                for p in bounded]
+
+    # errors: QA rows of the export
+    errs = qa_errors(jobs, qa_survey_id).select("mgr_id", "job_date")
+    e_total = errs.groupBy("mgr_id").agg(F.count(F.lit(1)).alias("_e_rows"),
+                                         F.max("job_date").alias("_last"))
+    e_ytd = _since_year_start(errs.where(F.col("job_date").isNotNull()), "job_date", clock,
+                              {"errors_ytd": F.lit(1)})
+    quarterly = _quarter_counts(errs)
+    years = small_side(clock.select("key", F.year("as_of").alias("_ay")))
+    e_quarters = quarterly.join(years, F.col("_y") == F.col("_ay")).drop("_y", "_ay")
+
+    # one row per (reading, proofer): each proofer row is repeated for every requested reading
+    keys = [k for k, _ in readings]
+    grid = (proofers(reviewers).select("mgr_id", "first_name", "last_name",
+                                       F.explode(F.array(*[F.lit(k) for k in keys])).alias("key"))
+            .join(small_side(clock), "key"))
+    out = grid
+    for frame in [t_total, c_total, e_total]:
+        out = out.join(frame, "mgr_id", "left")
+    for frame in t_parts + c_parts + [e_ytd, e_quarters]:
+        out = out.join(frame, ["mgr_id", "key"], "left")
+
+    has_errors = F.col("_e_rows").isNotNull()
+    has_credit = F.col("_c_rows").isNotNull()
+    has_cards = F.col("_t_rows").isNotNull()
+
+    def when_present(flag, value):
+        return F.when(flag, value)
+
+    cols = [F.col("key"), F.col("mgr_id"), F.col("first_name"), F.col("last_name")]
+    cols += [when_present(has_errors, F.coalesce(F.col("errors_ytd"), F.lit(0))).cast("bigint")
+             .alias("errors_ytd")]
+    cols += [when_present(has_errors, F.coalesce(F.col(f"errors_q{i}"), F.lit(0))).cast("bigint")
+             .alias(f"errors_q{i}") for i in range(1, 5)]
+    cols += [days_between(F.col("_last"), F.col("as_of")).alias("days_since_error")]
+    cols += [when_present(has_credit, F.coalesce(F.col(f"finished_{p}"), F.lit(0))).cast("bigint")
+             .alias(f"finished_{p}") for p in PERIODS]
+    cols += [F.col("time_ytd")]
+    cols += [when_present(has_cards, _conditional_sum("_t_rows", f"_t_n_{p}", f"_t_s_{p}"))
+             .cast("bigint").alias(f"time_{p}") for p in bounded]
+    cols += [when_present(has_credit, _conditional_sum("_c_rows", f"_c_n_{p}", f"_c_s_{p}"))
+             .cast("decimal(28,2)").alias(f"est_time_{p}") for p in PERIODS]
+    card = out.select(*cols)
+    derived = [F.col(c) for c in card.columns]
+    for p in PERIODS:
+        derived.append(time_variance(F.col(f"time_{p}"), F.col(f"est_time_{p}")).alias(f"variance_{p}"))
+        derived.append(guarded_ratio(F.col(f"time_{p}"), F.col(f"est_time_{p}")).alias(f"percent_{p}"))
+    card = card.select(*derived)
+    for metric, name in [("errors_ytd", "error_rank")] + [(f"percent_{p}", f"rank_{p}") for p in PERIODS]:
+        w = Window.partitionBy("key").orderBy(F.col(metric).asc_nulls_first())
+        card = card.withColumn(name, F.rank().over(w).cast("bigint"))
+    for c in ("error_cost", "productivity_cost", "total_cost", "total_rank"):
+        card = card.withColumn(c, typed_null("int"))
+    return card.select(F.col("key").alias(key_name), *SCORECARD_COLUMNS)
+
+
+def _quarter_counts(errs: DataFrame) -> DataFrame:
+    """QA errors per (mgr_id, year) in each quarter of that year, each bound at 00:00."""
+    ts = F.col("job_date")
+    return errs.groupBy("mgr_id", F.year(ts).alias("_y")).agg(
+        *[F.count_if(in_period(ts, b)).alias(f"errors_{q}") for q, b in quarter_bounds(ts).items()])
+
+
+def saturday_evenings(first: date, last: date, hour: int = 18) -> list[tuple[date, datetime]]:
+    """(Saturday, Saturday at ``hour``:00) for every Saturday from ``first`` up to ``last``."""
+    day = first + timedelta(days=(5 - first.weekday()) % 7)
+    out = []
+    while day <= last:
+        out.append((day, datetime(day.year, day.month, day.day, hour)))
+        day += timedelta(days=7)
+    return out

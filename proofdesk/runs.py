@@ -407,3 +407,10 @@ def scorecard_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'scorecard-snapshots')}/snapshots"
     files.write_date_partition(reviewer_scorecard(spark, tables_dir), path, "snapshot_date", RUN_DATE)
     return files.read_date_partition(spark, path, "snapshot_date", RUN_DATE)
+
+
+def scorecard_weekly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scorecard.reviewer_scorecards(
+        t.reviewers, t.timecards, t.staged_jobs, t.survey_config,
+        scorecard.saturday_evenings(date(RUN_AS_OF.year, 1, 1), RUN_DATE), "week_end", QA_SURVEY_ID)
