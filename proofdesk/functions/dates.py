@@ -11,8 +11,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "1970-01-01 00:00:00"
-_MICROS_PER_MINUTE = 60_000_000
 
 
 def ntz(value) -> Column:
@@ -37,18 +35,26 @@ def to_datetime(value) -> datetime:
     return datetime.fromisoformat(str(value))
 
 
+def _epoch_days(ts: Column) -> Column:
+    return F.datediff(F.to_date(ts), F.lit(date(1970, 1, 1))).cast("long")
+
+
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", ntz(_EPOCH), ts)
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, from its calendar fields
+    (no session time zone is involved)."""
+    whole = _epoch_days(ts) * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with microseconds, decimal(8,6)
+    return whole * 1_000_000 + (seconds * 1_000_000).cast("long")
 
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Minute boundaries crossed from ``start`` to ``end``.
 
     10:00:59 to 10:01:00 is one minute; an earlier end gives a negative count; NULL in, NULL out.
+    Counted on the wall clock of the zone-less stamps, so daylight-saving changes play no part.
     """
     def minute_index(ts: Column) -> Column:
-        return F.floor(epoch_micros(ts) / _MICROS_PER_MINUTE)
+        return _epoch_days(ts) * 1_440 + F.hour(ts) * 60 + F.minute(ts)
 
     return minute_index(end) - minute_index(start)
 

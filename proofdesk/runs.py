@@ -22,7 +22,8 @@ from proofdesk.settings import LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID
 from proofdesk.sinks import files
 from proofdesk.sinks.catalog import TableCatalog
 from proofdesk.sources import delimited, manifest
-from proofdesk.sources.tables import TABLE_NAMES, Tables
+from proofdesk.sources.tables import TABLE_NAMES, Tables, table_path
+from proofdesk.streaming import jobs as stream_jobs
 
 # The reading of the clock the daily runs are made for.
 RUN_AS_OF = datetime(2024, 11, 13, 14, 30, 0)
@@ -414,3 +415,30 @@ def scorecard_weekly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorecard.reviewer_scorecards(
         t.reviewers, t.timecards, t.staged_jobs, t.survey_config,
         scorecard.saturday_evenings(date(RUN_AS_OF.year, 1, 1), RUN_DATE), "week_end", QA_SURVEY_ID)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    run_dir = new_run_dir(spark, label)
+    return f"{run_dir}/checkpoint", f"{run_dir}/sink"
+
+
+def streaming_reviewer_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint, sink = _stream_dirs(spark, "stream-minutes")
+    return stream_jobs.stream_reviewer_minutes(spark, table_path(tables_dir, "timecards"),
+                                               checkpoint, sink, RUN_AS_OF)
+
+
+def streaming_qa_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint, sink = _stream_dirs(spark, "stream-qa")
+    return stream_jobs.stream_qa_error_counts(spark, table_path(tables_dir, "staged_jobs"),
+                                              checkpoint, sink, QA_SURVEY_ID)
+
+
+def streaming_new_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    checkpoint, sink = _stream_dirs(spark, "stream-new-jobs")
+    return stream_jobs.stream_new_jobs(spark, table_path(tables_dir, "staged_jobs"),
+                                       t.survey_config, t.match_overrides, t.job_ledger,
+                                       RUN_AS_OF, checkpoint, sink, LEDGER_LOOKBACK_DAYS)
