@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from proofdesk.functions.dates import month_start, seconds_between, week_start
 from proofdesk.functions.scalar import is_finished
-from proofdesk.functions.text import normalized, zip_class
+from proofdesk.functions.text import normalized, phone_key, zip_class
+from proofdesk.operators import graph, intervals
 from proofdesk.operators.quantiles import exact_quantiles
 from proofdesk.plans.scorecard import card_minutes, last_card_per_job, proofers, qa_errors
 from proofdesk.session import small_side
-from proofdesk.settings import FINISHED_STATUSES, HOLD_STATUS, LEDGER_TEXT_WIDTHS, QA_SURVEY_ID
+from proofdesk.settings import (
+    FINISHED_STATUSES, HOLD_STATUS, LEDGER_TEXT_WIDTHS, QA_SURVEY_ID, SESSION_GAP_MINUTES,
+)
 
 
 # ---------------------------------------------------------------- staged export
@@ -234,3 +237,35 @@ def top_surveys_by_cards(timecards: DataFrame, jobs: DataFrame, top: int = 20) -
     counts = (per_job.join(surveys, "job_id")
                      .groupBy("survey_id").agg(F.sum("_cards").alias("cards_estimate")))
     return counts.orderBy(F.col("cards_estimate").desc(), F.col("survey_id").asc()).limit(top)
+
+
+def timecard_overlaps(timecards: DataFrame) -> DataFrame:
+    """Pairs of one reviewer's timecards whose clocked intervals overlap: double clocking."""
+    pairs = intervals.overlapping_pairs(timecards.select("job_id", "mgr_id", "in_ts", "out_ts"))
+    return pairs.select("mgr_id", "job_id_a", "in_a", "out_a", "job_id_b", "in_b", "out_b",
+                        "overlap_seconds")
+
+
+def reviewer_work_sessions(timecards: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each reviewer's timecards merged into work sessions separated by more than the gap."""
+    return intervals.work_sessions(timecards.select("job_id", "mgr_id", "in_ts", "out_ts"),
+                                   gap_minutes).select(
+        "mgr_id", "session_start", "session_end", "cards", "jobs")
+
+
+def shopper_identity_clusters(jobs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Shopper ids connected by shared phone numbers, directly or through a chain.
+
+    One row per shopper with at least one phone key: the least shopper id of its group and the
+    group's size.
+    """
+    def links(df: DataFrame) -> DataFrame:
+        rows = df.where(F.col("shopper_id").isNotNull())
+        return (rows.select("shopper_id", phone_key(F.col("phone1")).alias("phone"))
+                    .unionByName(rows.select("shopper_id", phone_key(F.col("phone2")).alias("phone"))))
+
+    edges = links(jobs).unionByName(links(ledger)).where(F.col("phone").isNotNull())
+    comps = graph.connected_components(edges, "shopper_id", "phone")
+    sizes = comps.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (comps.join(sizes, F.col("component") == F.col("_c"))
+                 .select("shopper_id", F.col("component").alias("cluster_id"), "cluster_size"))

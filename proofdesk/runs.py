@@ -442,3 +442,16 @@ def streaming_new_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.stream_new_jobs(spark, table_path(tables_dir, "staged_jobs"),
                                        t.survey_config, t.match_overrides, t.job_ledger,
                                        RUN_AS_OF, checkpoint, sink, LEDGER_LOOKBACK_DAYS)
+
+
+def timecard_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.timecard_overlaps(Tables(spark, tables_dir).timecards)
+
+
+def reviewer_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.reviewer_work_sessions(Tables(spark, tables_dir).timecards)
+
+
+def shopper_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.shopper_identity_clusters(t.staged_jobs, t.job_ledger)
