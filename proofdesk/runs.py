@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofdesk.operators import matching
-from proofdesk.plans import imports, ledger, pricing, reports, scorecard
+from proofdesk.plans import imports, ledger, models, pricing, reports, scorecard
 from proofdesk.session import new_run_dir
 from proofdesk.settings import LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID
 from proofdesk.sinks import files
@@ -455,3 +455,16 @@ def reviewer_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shopper_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.shopper_identity_clusters(t.staged_jobs, t.job_ledger)
+
+
+# ---------------------------------------------------------------- models
+
+def estimate_minutes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.estimate_minutes_model(t.timecards, dedup_priced_jobs(spark, tables_dir),
+                                         t.survey_config)
+
+
+def qa_error_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.qa_error_risk_model(t.timecards, t.staged_jobs, t.reviewers, t.survey_config)

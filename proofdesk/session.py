@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when a count proves it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
+# A side is broadcast only when its size is proven to be at most this many bytes.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,11 +41,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``limit`` rows, else unchanged.
+def plan_size_bound(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes, taken from file and relation metadata
+    without running a job. Filters and aggregates keep their input's size, so for the lookups
+    built here the estimate bounds the real size from above."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its size bound is at most ``limit`` bytes, else unchanged.
 
     Dimensions such as pricing rows or staff are small by nature, but their size is checked
-    rather than assumed; a large one is left to the planner's shuffle joins.
+    rather than assumed; a large one is left to the planner, whose adaptive execution still
+    picks a broadcast at run time if the measured size turns out small.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if plan_size_bound(df) <= limit else df
