@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,5 +125,5 @@ def qa_error_risk_model(timecards: DataFrame, jobs: DataFrame, reviewers: DataFr
     model = pipeline.fit(data.where(~held_out(F.col("job_id"))))
     scored = model.transform(data.where(held_out(F.col("job_id"))))
     return scored.select("job_id", "mgr_id", "label",
-                         F.element_at(F.call_function("vector_to_array", F.col("probability")), 2)
+                         F.element_at(vector_to_array(F.col("probability")), 2)
                          .alias("risk"))
