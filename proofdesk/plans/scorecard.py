@@ -209,17 +209,23 @@ def _in_windows(facts: DataFrame, ts: str, clock: DataFrame, period: str) -> Dat
                  .drop("_lo", "_hi", "_day"))
 
 
-def _since_year_start(facts: DataFrame, ts: str, clock: DataFrame, aggs: dict) -> DataFrame:
+def _since_year_start(facts: DataFrame, ts: str, clock: DataFrame, aggs: dict,
+                      years: list[int]) -> DataFrame:
     """Per (mgr_id, key): aggregates over fact rows from 1 January of the reading's year on,
-    with no upper bound. Facts are reduced per (mgr_id, year) first; the few yearly rows are then
-    summed over the years at or after each reading's year.
+    with no upper bound. Facts are reduced per (mgr_id, year) first; each yearly row is then
+    listed under every requested reading year at or before its own year and summed there, so the
+    readings are matched with an equi-join.
 
-    ``aggs`` maps an output name to a per-row value whose sum is wanted.
+    ``aggs`` maps an output name to a per-row value whose sum is wanted; ``years`` are the years
+    of the readings.
     """
     yearly = facts.groupBy("mgr_id", F.year(F.col(ts)).alias("_y")).agg(
         *[F.sum(v).alias(n) for n, v in aggs.items()])
-    years = small_side(clock.select("key", F.year("as_of").alias("_ay")))
-    return (yearly.join(years, F.col("_y") >= F.col("_ay"))
+    spread = yearly.select(
+        "*", F.explode(F.filter(F.array(*[F.lit(y) for y in sorted(set(years))]),
+                                lambda y: y <= F.col("_y"))).alias("_ay"))
+    keys = small_side(clock.select("key", F.year("as_of").alias("_ry")))
+    return (spread.join(keys, F.col("_ay") == F.col("_ry"))
                   .groupBy("mgr_id", "key").agg(*[F.sum(n).alias(n) for n in aggs]))
 
 
@@ -259,9 +265,10 @@ def reviewer_scorecards(reviewers: DataFrame, timecards: DataFrame, jobs: DataFr
     credited = credited_jobs(last_card_per_job(timecards), reviewers, jobs, config).select(
         "mgr_id", "out_ts", "finished", "est_minutes")
     c_total = credited.groupBy("mgr_id").agg(F.count(F.lit(1)).alias("_c_rows"))
+    years = [to_datetime(a).year for _, a in readings]
     c_parts = [_since_year_start(credited.where(F.col("out_ts").isNotNull()), "out_ts", clock,
                                  {"_c_n_ytd": F.lit(1), "_c_s_ytd": F.col("est_minutes"),
-                                  "finished_ytd": F.col("finished").cast("long")})]
+                                  "finished_ytd": F.col("finished").cast("long")}, years)]
     c_parts += [(_in_windows(credited, "out_ts", clock, p).groupBy("mgr_id", "key")
                  .agg(F.count(F.lit(1)).alias(f"_c_n_{p}"), F.sum("est_minutes").alias(f"_c_s_{p}"),
                       F.count_if("finished").alias(f"finished_{p}")))
@@ -272,7 +279,7 @@ def reviewer_scorecards(reviewers: DataFrame, timecards: DataFrame, jobs: DataFr
     e_total = errs.groupBy("mgr_id").agg(F.count(F.lit(1)).alias("_e_rows"),
                                          F.max("job_date").alias("_last"))
     e_ytd = _since_year_start(errs.where(F.col("job_date").isNotNull()), "job_date", clock,
-                              {"errors_ytd": F.lit(1)})
+                              {"errors_ytd": F.lit(1)}, years)
     quarterly = _quarter_counts(errs)
     years = small_side(clock.select("key", F.year("as_of").alias("_ay")))
     e_quarters = quarterly.join(years, F.col("_y") == F.col("_ay")).drop("_y", "_ay")
