@@ -12,6 +12,8 @@ from proofdesk.plans import pricing
 
 AS_OF = datetime(2024, 11, 13, 14, 30)
 
+# Pricing rows, overrides, staged jobs and ledger rows below are made up for the test.
+
 CONFIG = [(1, 1, 10, 1, "W", True, "10"), (2, 1, 10, None, "W", True, "10"),
           (3, 1, 11, 7, "W", True, "10"), (4, 2, 20, 1, "W", True, "10"),
           (5, 2, 20, 2, "W", True, "10"), (9, 8, 80, 1, "W", True, "10")]

@@ -15,6 +15,7 @@ AS_OF = datetime(2024, 11, 13, 14, 30)
 
 
 def _inputs(spark):
+    # Staff, pricing rows, jobs, QA rows and timecards made up for the test.
     reviewers = spark.createDataFrame(
         [(1, "A", "One", True), (2, "B", "Two", True), (3, "C", "Three", True), (4, "D", "Four", False)],
         REVIEWER_SCHEMA)
