@@ -41,6 +41,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder in the shared folder and read back.
+
+    Cuts lineage, survives lost executors, and gives the optimizer the result's real size, so
+    a small one is broadcast by its measured size and a large one is not.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def plan_size_bound(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes, taken from file and relation metadata
     without running a job. Filters and aggregates keep their input's size, so for the lookups
