@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofdesk.llm import mixing, simhash
+from proofdesk.llm import mixing, sharding, simhash
 from proofdesk.sources.tables import scan_table
 
 
@@ -19,3 +19,8 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
     return mixing.mix(scan_table(spark, tables_dir, "documents", ["doc_id", "source", "text"]))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of 24 and the slot in it for each document; shards hold nearly equal bytes."""
+    return sharding.shard(scan_table(spark, tables_dir, "documents", ["doc_id", "text"]), shards=24)
