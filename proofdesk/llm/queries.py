@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofdesk.llm import mixing, sharding, simhash
+from proofdesk.llm import decontamination, mixing, sharding, simhash
 from proofdesk.sources.tables import scan_table
 
 
@@ -24,3 +24,9 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of 24 and the slot in it for each document; shards hold nearly equal bytes."""
     return sharding.shard(scan_table(spark, tables_dir, "documents", ["doc_id", "text"]), shards=24)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark passages that documents hold, word for word or with other values filled in."""
+    return decontamination.leaks(scan_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+                                 scan_table(spark, tables_dir, "benchmark"))
