@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofdesk.llm import decontamination, mixing, sharding, simhash
+from proofdesk.llm import decontamination, language, licenses, mixing, sharding, simhash
 from proofdesk.sources.tables import scan_table
 
 
@@ -30,3 +30,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark passages that documents hold, word for word or with other values filled in."""
     return decontamination.leaks(scan_table(spark, tables_dir, "documents", ["doc_id", "text"]),
                                  scan_table(spark, tables_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices and identifier tags of every document."""
+    docs = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return docs.select("doc_id", licenses.scan(docs).alias("found")).select("doc_id", "found.*")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four in five of them."""
+    docs = scan_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
+    known = language.dictionaries(docs.where(~language.held_out()))
+    found = docs.select("doc_id", language.held_out().alias("held_out"), language.language(F.col("text"), known).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin",
+                        "found.accepted")
