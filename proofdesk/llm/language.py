@@ -3,7 +3,7 @@
 For each language, a few hundred passages are the raw-content dictionary of a Zstandard compressor.
 A text is encoded with every dictionary; the language whose dictionary makes it smallest explains it
 best. Long texts are encoded in blocks, so that a text does not become its own dictionary. If the
-runner-up comes too near, the text is rejected.
+runner-up comes near, a slower search for matches decides; if it still is, the text is rejected.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 PASSAGES = 400
 PASSAGE_CHARS = 300
 BLOCK = 2048
-LEVEL = 1
+FAST, THOROUGH = zstandard.STRATEGY_GREEDY, zstandard.STRATEGY_BTLAZY2
 UNKNOWN = "und"
 # Least lead over the runner-up, as a share of the smallest size, for a text to be accepted.
-LEAST_MARGIN = 0.004
+LEAST_MARGIN = 0.002
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 RESULT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("margin", pa.float64()), ("accepted", pa.bool_())])
@@ -52,26 +52,35 @@ def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     return {lang: b" ".join(parts) for lang, parts in found.items() if any(parts)}
 
 
-def compressors(known: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
+def compressors(known: dict[str, bytes], strategy: int) -> dict[str, zstandard.ZstdCompressor]:
     made = {}
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=strategy, min_match=4, window_log=18, chain_log=16, hash_log=16, search_log=3, target_length=16,
+        write_content_size=0, write_checksum=0, write_dict_id=0)
     for lang, content in known.items():
         content = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        content.precompute_compress(level=LEVEL)
-        made[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False,
-                                              write_checksum=False, write_dict_id=False)
+        content.precompute_compress(compression_params=settings)
+        made[lang] = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
     return made
 
 
-def classify_text(text: str | None, coders: dict[str, zstandard.ZstdCompressor], least_margin: float) -> dict:
-    """One row of ``RESULT`` for a text."""
-    plain = letters(text)
-    if not plain or not coders:
-        return {"lang": UNKNOWN, "score": 0.0, "margin": 0.0, "accepted": False}
+def _encoded(plain: bytes, coders: dict[str, zstandard.ZstdCompressor]) -> tuple[list[tuple[int, str]], float]:
+    """The size with each language's dictionary, least first, and the lead of the first."""
     blocks = [plain[i:i + BLOCK] for i in range(0, len(plain), BLOCK)]
     sizes = sorted((sum(len(coder.compress(b)) for b in blocks), lang) for lang, coder in coders.items())
-    best = sizes[0][0]
-    margin = (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
-    score = 1 / sum(math.exp(-50 * (size - best) / best) for size, _ in sizes)
+    return sizes, (sizes[1][0] - sizes[0][0]) / sizes[0][0] if len(sizes) > 1 else 1.0
+
+
+def classify_text(text: str | None, coders: list[dict[str, zstandard.ZstdCompressor]], least_margin: float) -> dict:
+    """One row of ``RESULT`` for a text; ``coders`` from the fastest to the most thorough."""
+    plain = letters(text)
+    if not plain or not coders[0]:
+        return {"lang": UNKNOWN, "score": 0.0, "margin": 0.0, "accepted": False}
+    for search in coders:
+        sizes, margin = _encoded(plain, search)
+        if margin >= 10 * least_margin:
+            break
+    score = 1 / sum(math.exp(-50 * (size / sizes[0][0] - 1)) for size, _ in sizes)
     return {"lang": sizes[0][1], "score": score, "margin": margin, "accepted": margin >= least_margin}
 
 
@@ -81,7 +90,7 @@ def language(text: Column, known: dict[str, bytes], least_margin: float = LEAST_
     and not accepted. Ties go to the first language by name."""
     @F.arrow_udf("struct<lang: string, score: double, margin: double, accepted: boolean>")
     def classify(texts: pa.Array) -> pa.Array:
-        coders = compressors(known)
+        coders = [compressors(known, s) for s in (FAST, THOROUGH)]
         return pa.array([classify_text(t.as_py(), coders, least_margin) for t in texts], RESULT)
     return classify(text)
 
