@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofdesk.llm import decontamination, language, licenses, mixing, sharding, simhash
+from proofdesk.llm import decontamination, language, licenses, mixing, neighbours, pages, sharding, simhash, toxicity
 from proofdesk.sources.tables import scan_table
 
 
@@ -45,3 +45,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = docs.select("doc_id", language.held_out().alias("held_out"), language.language(F.col("text"), known).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin",
                         "found.accepted")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document and its offending passages, learned from three in four labels."""
+    docs = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    labels = scan_table(spark, tables_dir, "labels", ["doc_id", "toxic"])
+    model = toxicity.train(docs, labels.where(~toxicity.held_out()))
+    found = docs.select("doc_id", toxicity.held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.score",
+                        F.when(F.col("found.score") >= toxicity.THRESHOLD, 1).otherwise(0).alias("predicted"), "found.spans")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, searched among all."""
+    vectors = scan_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"])
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, wanted=20)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    table = scan_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
+    found = table.select("page_id", "url", pages.main_text(F.col("html"), pages.train(table)).alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
