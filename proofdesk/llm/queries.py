@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofdesk.llm import decontamination, language, licenses, mixing, neighbours, pages, sharding, simhash, toxicity
+from proofdesk.llm import decontamination, language, licenses, mixing, neighbours, pages, secrets, sharding, simhash, toxicity
 from proofdesk.sources.tables import scan_table
 
 
@@ -68,3 +68,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = scan_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
     found = table.select("page_id", "url", pages.main_text(F.col("html"), pages.train(table)).alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets that documents hold, without order numbers and other long tokens."""
+    return secrets.secrets(scan_table(spark, tables_dir, "documents", ["doc_id", "source", "text"]))
