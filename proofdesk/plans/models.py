@@ -60,25 +60,24 @@ def _pipeline(estimator) -> Pipeline:
         estimator])
 
 
+def with_label(labeled: DataFrame) -> DataFrame:
+    """The training label: the inverse hyperbolic sine of the actual minutes. It keeps every job in its
+    place, but a mis-clocked week weighs only a few times as much as an hour."""
+    return labeled.withColumn("label", F.asinh(F.col("actual").cast("double")))
+
+
 def estimate_minutes_model(timecards: DataFrame, chosen: DataFrame, config: DataFrame,
-                           seed: int = 7, clip: tuple[float, float] = (0.35, 0.65)) -> DataFrame:
+                           seed: int = 7) -> DataFrame:
     """Predicted proofing minutes for each held-out job that has actual minutes.
 
-    The label is a job's summed card minutes. Mis-clocked cards give it very long tails, so the
-    model is fitted to the label clipped to the training set's ``clip`` quantiles: squared-error
-    trees on a clipped label track the typical job rather than the outliers, which is what an
-    absolute-error criterion rewards. Training uses the jobs that are not held out.
+    A job's actual minutes are its summed card minutes. Training uses all jobs that are not held
+    out, on the scale of ``with_label``; predictions are turned back into minutes.
     """
-    labeled = (job_features(chosen, config)
-               .join(job_actual_minutes(timecards), "job_id")
-               .withColumn("actual", F.col("actual").cast("double")))
-    train = labeled.where(~held_out(F.col("job_id")))
-    test = labeled.where(held_out(F.col("job_id")))
-    low, high = train.agg(F.percentile_approx("actual", list(clip), 10_000)).first()[0]
-    train = train.withColumn("label", F.least(F.greatest(F.col("actual"), F.lit(low)), F.lit(high)))
-    model = _pipeline(GBTRegressor(labelCol="label", featuresCol="features",
-                                   maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)).fit(train)
-    return model.transform(test).select("job_id", F.col("prediction").alias("predicted_minutes"))
+    labeled = with_label(job_features(chosen, config).join(job_actual_minutes(timecards), "job_id"))
+    model = _pipeline(GBTRegressor(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
+                                   stepSize=0.1, seed=seed)).fit(labeled.where(~held_out(F.col("job_id"))))
+    return model.transform(labeled.where(held_out(F.col("job_id")))).select(
+        "job_id", F.sinh("prediction").alias("predicted_minutes"))
 
 
 def qa_error_risk_model(timecards: DataFrame, jobs: DataFrame, reviewers: DataFrame,

@@ -76,16 +76,9 @@ def new_jobs(jobs: DataFrame, config: DataFrame, overrides: DataFrame, ledger: D
 
 def unmatched_jobs(priced: DataFrame) -> DataFrame:
     """Per (client, survey): staged rows no rule prices, the distinct jobs and waves among them."""
-    rows = priced.where(F.col("spm_id").isNull())
-    waves = (rows.where(F.col("wave_id").isNotNull())
-                 .select("client_id", "survey_id", "wave_id").distinct()
-                 .groupBy("client_id", "survey_id")
-                 .agg(F.array_sort(F.collect_list("wave_id")).alias("waves")))
-    counts = rows.groupBy("client_id", "survey_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("job_id").alias("jobs"))
-    return (counts.join(waves, ["client_id", "survey_id"], "left")
-                  .select("client_id", "survey_id", "rows", "jobs",
-                          F.coalesce(F.col("waves"), F.array().cast("array<bigint>")).alias("waves")))
+    return (priced.where(F.col("spm_id").isNull()).groupBy("client_id", "survey_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("job_id").alias("jobs"),
+        F.array_sort(F.collect_set("wave_id")).alias("waves")))
 
 
 def match_rule_coverage(priced: DataFrame) -> DataFrame:

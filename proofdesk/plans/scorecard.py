@@ -196,13 +196,17 @@ def _period_days(clock: DataFrame, period: str) -> DataFrame:
                          F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias("_day")))
 
 
+# The clock's readings and their days are broadcast; a century of weeks is within this bound.
+MOST_READINGS = 10_000
+
+
 def _in_windows(facts: DataFrame, ts: str, clock: DataFrame, period: str) -> DataFrame:
     """Fact rows paired with each reading of the clock whose ``period`` holds their ``ts``.
 
     Facts join a small table of (reading, day) on the day of ``ts``, then the exact bounds are
     tested; a fact meets only the readings whose period touches its day, and no fact is shuffled.
     """
-    days = small_side(_period_days(clock, period))
+    days = F.broadcast(_period_days(clock, period))
     t = F.col(ts)
     return (facts.join(days, F.to_date(t) == F.col("_day"))
                  .where((t >= F.col("_lo")) & (t <= F.col("_hi")))
@@ -224,7 +228,7 @@ def _since_year_start(facts: DataFrame, ts: str, clock: DataFrame, aggs: dict,
     spread = yearly.select(
         "*", F.explode(F.filter(F.array(*[F.lit(y) for y in sorted(set(years))]),
                                 lambda y: y <= F.col("_y"))).alias("_ay"))
-    keys = small_side(clock.select("key", F.year("as_of").alias("_ry")))
+    keys = F.broadcast(clock.select("key", F.year("as_of").alias("_ry")))
     return (spread.join(keys, F.col("_ay") == F.col("_ry"))
                   .groupBy("mgr_id", "key").agg(*[F.sum(n).alias(n) for n in aggs]))
 
@@ -247,8 +251,11 @@ def reviewer_scorecards(reviewers: DataFrame, timecards: DataFrame, jobs: DataFr
     are matched through a small table of (reading, day) windows, year-to-date figures through
     yearly partial sums, and ranks are taken within each reading.
     """
+    if len(readings) > MOST_READINGS:
+        raise ValueError(f"at most {MOST_READINGS} readings at once")
     spark = timecards.sparkSession
-    clock = spark.createDataFrame([(k, to_datetime(a)) for k, a in readings],
+    # As text, the clock doesn't pass through the time zone of the machine that plans the job.
+    clock = spark.createDataFrame([(k, str(to_datetime(a))) for k, a in readings],
                                   ["key", "as_of"]).select(
         "key", F.col("as_of").cast("timestamp_ntz").alias("as_of"))
     bounded = ("mtd", "wtd", "lw")

@@ -8,20 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Stands for an empty text while a file is read; NULL is the empty field.
+EMPTY_TEXT = "\u0001"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """A folder of comma-separated files with a header line. NULL is written as an empty field;
-    text holding commas or quotes is quoted, with quotes doubled."""
+    """A folder of comma-separated files with a header line. NULL is written as an empty field and
+    an empty text as ``""``; text holding commas, quotes or line breaks is quoted, with quotes
+    doubled, and blanks at its ends are kept."""
     (df.write.mode("overwrite")
-       .option("header", True).option("nullValue", "").option("escape", '"')
+       .option("header", True).option("nullValue", "").option("emptyValue", '""').option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows of a CSV folder written by ``write_csv``, typed by ``schema``."""
-    return (spark.read.schema(schema)
-                 .option("header", True).option("nullValue", "").option("escape", '"')
-                 .option("mode", "FAILFAST")
-                 .csv(path))
+    df = (spark.read.schema(schema)
+               .option("header", True).option("nullValue", "").option("emptyValue", EMPTY_TEXT)
+               .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
+               .csv(path))
+    texts = {f.name for f in schema.fields if f.dataType.typeName() == "string"}
+    return df.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else c
+                       for c in df.columns])
 
 
 def write_date_partition(df: DataFrame, path: str, column: str, day: date) -> None:

@@ -62,17 +62,17 @@ def field_check(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """
     f = field
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        value = F.when(f.rlike(r"^-?[0-9]+$"), f.try_cast(dtype))
+        value = F.when(f.rlike(r"^-?[0-9]+\z"), f.try_cast(dtype))
         ok = f.isNull() | value.isNotNull()
     elif isinstance(dtype, T.DecimalType):
-        shape = f.rlike(r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$")
+        shape = f.rlike(r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z")
         int_digits = _digits(r"^-?0*([0-9]*)", f)
-        frac_digits = _digits(r"\.([0-9]*)$", f)
+        frac_digits = _digits(r"\.([0-9]*)\z", f)
         fits = shape & (int_digits <= dtype.precision - dtype.scale) & (frac_digits <= dtype.scale)
         value = F.when(fits, f.try_cast(dtype))
         ok = f.isNull() | value.isNotNull()
     elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        shape = f.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        shape = f.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z")
         parts = [F.substring(f, start, length).cast("int")
                  for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
         made = F.call_function("try_make_timestamp_ntz", *parts)
@@ -81,7 +81,7 @@ def field_check(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
             value = value.cast(dtype)
         ok = f.isNull() | value.isNotNull()
     elif isinstance(dtype, T.DateType):
-        shape = f.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        shape = f.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
         value = F.when(shape, F.call_function("try_to_date", f, F.lit(DATE_FORMAT)))
         ok = f.isNull() | value.isNotNull()
     elif isinstance(dtype, T.BooleanType):

@@ -103,3 +103,16 @@ def test_restart_equals_uninterrupted_run(spark, small, phase):
                    for name in ("staged_jobs", "timecards", "reviewers", "survey_config")}
         runs_out.append((sorted(map(str, audit.drop("message").collect())), targets))
     assert runs_out[0] == runs_out[1]
+
+
+def test_hooks_run_when_no_file_is_good(spark):
+    # made-up feed: its only file holds a text where an id belongs, and its before SQL empties the target
+    run_dir = new_run_dir(spark, "test-hooks")
+    catalog = TableCatalog.create(spark, run_dir)
+    catalog.save("numbers", spark.createDataFrame([(1,)], "id long"))
+    manifest = spark.createDataFrame([(1, "n", "/in", "n.csv", "csv", "numbers", "TRUNCATE TABLE numbers", None, False)], MANIFEST)
+    landed = spark.createDataFrame([("n.csv", "/in", 10, None)], FILES)
+    lines = spark.createDataFrame([("n.csv", 1, "id"), ("n.csv", 2, "x")], LINES)
+    audit = imports.import_files(spark, manifest, landed, lines, catalog, run_dir).collect()
+    assert [(r.status, r.stage) for r in audit] == [("failed", "parse")]
+    assert catalog.table("numbers").count() == 0
