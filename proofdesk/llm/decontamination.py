@@ -18,7 +18,7 @@ from proofdesk.session import small_side, stored
 WINDOW = 5
 # Share of a passage's windows that a document must hold, and of its placeholders that must agree.
 LEAST_COVER = 0.5
-LEAST_AGREED = 0.8
+LEAST_AGREED = 0.9
 # Windows of a passage count together if the starts they imply are within this many words.
 SLACK = 16
 # At least so many words of a window are plain words; placeholders alone match too much.
@@ -123,7 +123,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
 
 def clean_rows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark passage; columns are unchanged."""
-    digest = F.sha2(F.col("text"), 256)
+    digest = F.unhex(F.sha2(F.col("text"), 256))
     found = leaks(docs.select(digest.alias("digest"), "text"), benchmark, "digest")
     leaked = stored(found.select(F.col("digest").alias("_leaked")).distinct(), "leaked-texts")
-    return docs.join(leaked, digest == F.col("_leaked"), "left_anti")
+    return docs.join(small_side(leaked), digest == F.col("_leaked"), "left_anti")
