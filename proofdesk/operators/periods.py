@@ -32,12 +32,3 @@ def period_sums(value: Column, ts: Column, periods: Bounds, prefix: str) -> list
     """
     return [F.sum(F.when(in_period(ts, bounds), value).otherwise(F.lit(0))).alias(f"{prefix}{name}")
             for name, bounds in periods.items()]
-
-
-def singleton_groups(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    """Groups of ``keys`` holding exactly one row, with that row's ``value_cols``."""
-    return (df.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   *[F.first(c, ignorenulls=False).alias(c) for c in value_cols])
-              .where(F.col("_n") == 1)
-              .drop("_n"))
