@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofdesk.functions.dates import month_start
+from proofdesk.functions.text import clip_text
+from proofdesk.operators import matching
 from proofdesk.operators.windows import first_per_key, full_row_order
-from proofdesk.settings import LEDGER_COLUMNS, STAGED_COLUMNS
+from proofdesk.session import small_side
+from proofdesk.settings import LEDGER_COLUMNS, LEDGER_TEXT_WIDTHS, STAGED_COLUMNS
 
 
 def ledger_latest_per_job(ledger: DataFrame) -> DataFrame:
@@ -94,3 +97,44 @@ def upsert_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     keys = inc.select(F.col("job_id").alias("_key")).distinct()
     kept = cur.join(keys, cur.job_id.eqNullSafe(keys._key), "left_anti")
     return kept.unionByName(inc)
+
+
+def reconcile_with_export(current: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Where each job is found, and which exported columns differ between ledger and export.
+
+    ``current`` holds one ledger row per job and ``chosen`` one exported row per job. The export's
+    texts are cut to the ledger's widths first, so the cut alone is no difference.
+    """
+    compared = sorted(c for c in STAGED_COLUMNS if c != "job_id")
+    exported = chosen.where(F.col("job_id").isNotNull()).select(
+        "job_id", F.struct(*[(clip_text(F.col(c), LEDGER_TEXT_WIDTHS[c]) if c in LEDGER_TEXT_WIDTHS
+                              else F.col(c)).alias(c) for c in compared]).alias("_export"))
+    booked = current.select("job_id", F.struct(*compared).alias("_ledger"))
+    both = F.col("_ledger").isNotNull() & F.col("_export").isNotNull()
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_ledger.{c}").eqNullSafe(F.col(f"_export.{c}")), F.lit(c)) for c in compared]))
+    return booked.join(exported, "job_id", "full").select(
+        "job_id",
+        F.when(both, "both").when(F.col("_ledger").isNotNull(), "ledger").otherwise("export").alias("found"),
+        F.when(both, changed).alias("changed"))
+
+
+# Fee columns of the ledger and the pricing-sheet columns they are booked from.
+BOOKED_FEES = {"approved_fee": "approved_fee", "max_fee": "max_fee",
+               "approved_reimbursement": "reimbursement", "client_fee": "fee"}
+
+
+def reprice_ledger(current: DataFrame, config: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Every job of the ledger with its booked fees and those that the pricing sheet gives it now."""
+    booked = current.select("job_id", "client_id", "survey_id", "wave_id", F.col("spm_id").alias("_booked"),
+                            *BOOKED_FEES)
+    sheet = small_side(config.select(F.col("spm_id").alias("_spm"),
+                                     *[F.col(c).alias(f"new_{fee}") for fee, c in BOOKED_FEES.items()]))
+    priced = matching.match_rules(booked, config, overrides).join(
+        sheet, F.col("spm_id") == F.col("_spm"), "left")
+    changed = F.lit(False)
+    for fee in BOOKED_FEES:
+        changed = changed | ~F.col(fee).eqNullSafe(F.col(f"new_{fee}"))
+    return priced.select("job_id", "client_id", "survey_id", "wave_id", F.col("_booked").alias("spm_id"),
+                         F.col("spm_id").alias("new_spm_id"),
+                         *[c for fee in BOOKED_FEES for c in (fee, f"new_{fee}")], changed.alias("changed"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from proofdesk.functions.dates import month_start, seconds_between, week_start
+from proofdesk.functions.dates import epoch_micros, month_start, seconds_between, week_start
 from proofdesk.functions.scalar import is_finished
 from proofdesk.functions.text import normalized, phone_key, zip_class
 from proofdesk.operators import graph, intervals
@@ -13,7 +13,7 @@ from proofdesk.operators.quantiles import exact_quantiles
 from proofdesk.plans.scorecard import card_minutes, last_card_per_job, proofers, qa_errors
 from proofdesk.session import small_side
 from proofdesk.settings import (
-    FINISHED_STATUSES, HOLD_STATUS, LEDGER_TEXT_WIDTHS, QA_SURVEY_ID, SESSION_GAP_MINUTES,
+    FINISHED_STATUSES, HOLD_STATUS, LEDGER_TEXT_WIDTHS, QA_SURVEY_ID, SESSION_GAP_MINUTES, SHIFT_HOURS,
 )
 
 
@@ -253,6 +253,22 @@ def reviewer_work_sessions(timecards: DataFrame, gap_minutes: int = SESSION_GAP_
         "mgr_id", "session_start", "session_end", "cards", "jobs")
 
 
+def timecard_gaps(timecards: DataFrame, shift_hours: int = SHIFT_HOURS) -> DataFrame:
+    """Idle stretches between consecutive work sessions of a reviewer that last longer than a shift.
+
+    Only sessions, of which a day holds few, are ordered per reviewer.
+    """
+    order = Window.partitionBy("mgr_id").orderBy("session_start")
+    spans = reviewer_work_sessions(timecards).select(
+        "mgr_id", F.col("session_end").alias("gap_start"),
+        F.lead("session_start").over(order).alias("gap_end"))
+    idle = epoch_micros(F.col("gap_end")) - epoch_micros(F.col("gap_start"))
+    return (spans.withColumn("_idle", idle)
+                 .where(F.col("_idle") > shift_hours * 3_600_000_000)
+                 .select("mgr_id", "gap_start", "gap_end",
+                         F.floor(F.col("_idle") / 60_000_000).cast("bigint").alias("idle_minutes")))
+
+
 def shopper_identity_clusters(jobs: DataFrame, ledger: DataFrame) -> DataFrame:
     """Shopper ids connected by shared phone numbers, directly or through a chain.
 
@@ -269,3 +285,58 @@ def shopper_identity_clusters(jobs: DataFrame, ledger: DataFrame) -> DataFrame:
     sizes = comps.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comps.join(sizes, F.col("component") == F.col("_c"))
                  .select("shopper_id", F.col("component").alias("cluster_id"), "cluster_size"))
+
+
+# ---------------------------------------------------------------- imports over time
+
+FEES = ("approved_fee", "max_fee", "reimbursement", "fee")
+
+
+def survey_wave_price_drift(pricing_imports: DataFrame) -> DataFrame:
+    """Pricing rows whose fees changed from one import of the pricing sheet to the next that has them.
+
+    ``pricing_imports`` holds every imported sheet, told apart by ``imported_ts``. A missing fee
+    differs from any amount; repeated rows count once.
+    """
+    order = Window.partitionBy("spm_id").orderBy("imported_ts")
+    rows = pricing_imports.select("spm_id", "imported_ts", "survey_id", "wave_id", *FEES).distinct()
+    pairs = rows.withColumn("_before", F.lag(F.struct("imported_ts", *FEES)).over(order))
+    same = F.lit(True)
+    for fee in FEES:
+        same = same & F.col(fee).eqNullSafe(F.col(f"_before.{fee}"))
+    fees = [c for fee in FEES for c in (F.col(f"_before.{fee}").alias(f"old_{fee}"), F.col(fee).alias(f"new_{fee}"))]
+    return (pairs.where(F.col("_before").isNotNull() & ~same)
+                 .select("survey_id", "wave_id", "spm_id", F.col("_before.imported_ts").alias("previous_ts"),
+                         "imported_ts", *fees))
+
+
+def import_file_history(log: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per feed and day: files landed, their bytes, and how the attempts to load them ended.
+
+    A landing is an (entry, file name, landing time) and belongs to the day it landed. An attempt
+    that found no file belongs to the day of its run and is counted in ``no_file`` only.
+    """
+    landed = F.col("file_name").isNotNull() & F.col("landed_ts").isNotNull()
+    loaded = F.count_if(F.col("status") == "loaded")
+    landings = (log.groupBy("entry_id", landed.alias("_landed"),
+                            F.to_date(F.when(landed, F.col("landed_ts")).otherwise(F.col("run_ts"))).alias("day"),
+                            F.when(landed, F.col("file_name")).alias("_file"),
+                            F.when(landed, F.col("landed_ts")).alias("_at"))
+                   .agg(F.coalesce(F.max("size_bytes"), F.lit(0)).alias("_bytes"), loaded.alias("_loads"),
+                        F.count(F.lit(1)).alias("_attempts"),
+                        F.coalesce(F.sum("rows_imported"), F.lit(0)).alias("_rows")))
+    file, loads = F.col("_landed"), F.col("_loads")
+
+    def total(name: str):
+        return F.sum(F.when(file, F.col(name)).otherwise(0))
+
+    days = landings.groupBy("entry_id", "day").agg(
+        F.count_if(file).alias("files"), total("_bytes").alias("bytes"),
+        F.count_if(file & (loads >= 1)).alias("loaded_files"),
+        F.count_if(file & (loads >= 2)).alias("reloaded_files"),
+        F.count_if(file & (loads == 0)).alias("unloaded_files"),
+        total("_attempts").alias("attempts"), total("_rows").alias("rows_imported"),
+        F.sum(F.when(file, 0).otherwise(F.col("_attempts"))).alias("no_file"))
+    return (days.join(small_side(manifest.select("entry_id", "name")), "entry_id", "left")
+                .select("entry_id", "day", "name", "files", "bytes", "loaded_files", "reloaded_files",
+                        "unloaded_files", "attempts", "rows_imported", "no_file"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofdesk.operators import matching
-from proofdesk.plans import imports, ledger, models, pricing, reports, scorecard
+from proofdesk.plans import imports, ledger, models, nightly, pricing, reports, scorecard
 from proofdesk.session import new_run_dir
 from proofdesk.settings import LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID
 from proofdesk.sinks import files
@@ -240,10 +240,12 @@ def approx_top_surveys_by_cards(spark: SparkSession, tables_dir: str) -> DataFra
 STAFF_ENTRY = "Staff list"
 PRICING_ENTRY = "Pricing sheet"
 EXPORT_ENTRY = "Job export"
+WORKBOOK_EXPORT_ENTRY = "Job export workbooks"
 
 
-def _target_schemas(t: Tables) -> dict:
-    targets = [r.target_table for r in t.import_manifest.select("target_table").distinct().collect()]
+def _target_schemas(t: Tables, entries: DataFrame | None = None) -> dict:
+    entries = t.import_manifest if entries is None else entries
+    targets = [r.target_table for r in entries.select("target_table").distinct().collect()]
     return {name: t.schema_of(name) for name in sorted(targets) if name in TABLE_NAMES}
 
 
@@ -251,12 +253,13 @@ def _matches(t: Tables) -> DataFrame:
     return manifest.match_files(t.import_manifest, t.landed_files)
 
 
-def _workspace(spark: SparkSession, tables_dir: str, label: str):
-    """A fresh run folder and database whose import targets start as copies of the given tables."""
+def _workspace(spark: SparkSession, tables_dir: str, label: str, entries: DataFrame | None = None):
+    """A fresh run folder and database whose tables start as copies of the given ones: the targets of
+    ``entries``, by default of the whole manifest."""
     t = Tables(spark, tables_dir)
     run_dir = new_run_dir(spark, label)
     catalog = TableCatalog.create(spark, run_dir)
-    for name in _target_schemas(t):
+    for name in _target_schemas(t, entries):
         catalog.save(name, getattr(t, name))
     return t, run_dir, catalog
 
@@ -294,6 +297,11 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.header_drift_report(_matches(t), t.landed_lines, counts)
 
 
+def import_file_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.import_file_history(t.import_log, t.import_manifest)
+
+
 def import_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, run_dir, catalog = _workspace(spark, tables_dir, "import")
     return imports.import_files(spark, t.import_manifest, t.landed_files, t.landed_lines,
@@ -306,9 +314,9 @@ def import_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _load_entry(spark: SparkSession, tables_dir: str, label: str, where) -> tuple:
-    t, run_dir, catalog = _workspace(spark, tables_dir, label)
-    audit = imports.import_files(spark, t.import_manifest.where(where), t.landed_files,
-                                 t.landed_lines, catalog, run_dir)
+    entries = Tables(spark, tables_dir).import_manifest.where(where)
+    t, run_dir, catalog = _workspace(spark, tables_dir, label, entries)
+    audit = imports.import_files(spark, entries, t.landed_files, t.landed_lines, catalog, run_dir)
     return catalog, audit
 
 
@@ -327,16 +335,49 @@ def load_staged_jobs_from_files(spark: SparkSession, tables_dir: str) -> DataFra
     return catalog.table("staged_jobs")
 
 
+def _rows_added(spark: SparkSession, tables_dir: str, label: str, entries: DataFrame, table: str,
+                landed: DataFrame, lines: DataFrame | None, books: DataFrame | None = None) -> DataFrame:
+    """The rows that importing ``entries``, which append only, adds to ``table``."""
+    _, run_dir, catalog = _workspace(spark, tables_dir, label, entries)
+    before = set(catalog.data_files(table))
+    imports.import_files(spark, entries, landed, lines, catalog, run_dir, books=books)
+    added = [f for f in catalog.data_files(table) if f not in before]
+    schema = catalog.table(table).schema
+    return spark.read.schema(schema).parquet(*added) if added else spark.createDataFrame([], schema)
+
+
 def load_timecards_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, run_dir, catalog = _workspace(spark, tables_dir, "timecards")
-    before = set(catalog.data_files("timecards"))
-    imports.import_files(spark, t.import_manifest.where(F.col("target_table") == "timecards"),
-                         t.landed_files, t.landed_lines, catalog, run_dir)
-    added = [f for f in catalog.data_files("timecards") if f not in before]
-    schema = catalog.table("timecards").schema
-    if not added:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*added)
+    t = Tables(spark, tables_dir)
+    entries = t.import_manifest.where(F.col("target_table") == "timecards")
+    return _rows_added(spark, tables_dir, "timecards", entries, "timecards", t.landed_files, t.landed_lines)
+
+
+def read_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    found = manifest.match_files(t.workbook_manifest, t.landed_workbooks)
+    return imports.landed_records(found, None, t.landed_workbooks).select(
+        "entry_id", "target_table", "file_name", "line_no", "fields")
+
+
+def import_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    entries = Tables(spark, tables_dir).workbook_manifest
+    t, run_dir, catalog = _workspace(spark, tables_dir, "workbooks", entries)
+    return imports.import_files(spark, entries, t.landed_workbooks, None, catalog, run_dir,
+                                books=t.landed_workbooks)
+
+
+def load_staged_jobs_from_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    entries = t.workbook_manifest.where(F.col("name") == WORKBOOK_EXPORT_ENTRY)
+    return _rows_added(spark, tables_dir, "export-workbooks", entries, "staged_jobs", t.landed_workbooks, None,
+                       t.landed_workbooks)
+
+
+def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, run_dir, catalog = _workspace(spark, tables_dir, "nightly")
+    for name in ("match_overrides", "job_ledger"):
+        catalog.save(name, getattr(t, name))
+    return nightly.nightly_run(spark, t.import_manifest, t.landed_files, t.landed_lines, catalog, run_dir, RUN_AS_OF)
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,6 +436,21 @@ def ledger_upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.table("job_current")
 
 
+def reconcile_ledger_with_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ledger.reconcile_with_export(ledger.ledger_latest_per_job(t.job_ledger),
+                                        dedup_priced_jobs(spark, tables_dir))
+
+
+def reprice_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ledger.reprice_ledger(ledger.ledger_latest_per_job(t.job_ledger), t.survey_config, t.match_overrides)
+
+
+def survey_wave_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.survey_wave_price_drift(Tables(spark, tables_dir).pricing_imports)
+
+
 # ---------------------------------------------------------------- scorecard outputs
 
 def scorecard_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,6 +508,10 @@ def reviewer_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reviewer_work_sessions(Tables(spark, tables_dir).timecards)
 
 
+def timecard_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.timecard_gaps(Tables(spark, tables_dir).timecards)
+
+
 def shopper_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.shopper_identity_clusters(t.staged_jobs, t.job_ledger)

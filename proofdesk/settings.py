@@ -23,6 +23,9 @@ LEDGER_TEXT_WIDTHS = {"phone1": 20, "phone2": 20, "shopper_state": 30}
 # Timecards closer than this many minutes belong to one work session.
 SESSION_GAP_MINUTES = 15
 
+# A reviewer idle for longer than this many hours has missed a shift.
+SHIFT_HOURS = 8
+
 # The 28 ledger columns, in ledger order.
 LEDGER_COLUMNS = (
     "job_id", "spm_id", "client_id", "survey_id", "wave_id", "report_date", "job_date",

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class TableCatalog:
@@ -66,12 +67,15 @@ class TableCatalog:
     def new_version_path(self, name: str) -> str:
         return f"{self.root}/versions/{name}/{uuid.uuid4().hex}"
 
-    def fork(self, name: str) -> str:
-        """Copy the table into a new version folder and point the table at it; returns the old
-        location, which stays untouched and can be restored with ``point_at``."""
+    def fork(self, name: str, empty: bool = False) -> str:
+        """Copy the table into a new version folder, or start an empty one, and point the table at it;
+        returns the old location, which stays untouched and can be restored with ``point_at``."""
         old = self.location(name)
         new = self.new_version_path(name)
-        self.table(name).write.format("parquet").save(new)
+        rows = self.table(name)
+        if empty:
+            rows = self.spark.createDataFrame([], rows.schema)
+        rows.write.format("parquet").save(new)
         self.point_at(name, new)
         return old
 
@@ -86,8 +90,17 @@ class TableCatalog:
         self.point_at(name, new)
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows by position, in one write job."""
-        df.write.insertInto(self.qualified(name))
+        """Append rows by column name, in one write job.
+
+        The order of columns plays no part; a column of the table that ``df`` lacks is filled with
+        NULL, and one that the table lacks is refused.
+        """
+        target = self.table(name).schema
+        unknown = set(df.columns) - set(target.names)
+        if unknown:
+            raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
+        df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                    for f in target.fields]).write.insertInto(self.qualified(name))
 
     @contextmanager
     def current(self) -> Iterator[None]:

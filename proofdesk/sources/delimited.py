@@ -97,25 +97,25 @@ def field_check(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return ok, value.cast(dtype)
 
 
-def type_records(records: DataFrame, schema: T.StructType, fields: str = "fields") -> DataFrame:
-    """Records with ``field_count``, ``bad``, ``bad_field`` and the typed columns of ``schema``.
+def record_check(fields: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """(bad_field, values) for one record's fields read by position as ``schema``.
 
-    Fields map to columns by position whatever the header says. A record is bad when its field
-    count differs from the column count (``bad_field`` 0) or a field fails its type
-    (``bad_field`` = 1-based position of the first failing field). Typed columns are NULL-filled
-    for bad records and must not be loaded from them.
+    A record is bad when its field count differs from the column count (``bad_field`` 0) or a field
+    fails its type (the 1-based position of the first such field); ``bad_field`` is NULL for a good
+    one. ``values`` is a struct of the typed columns and must not be loaded from a bad record.
     """
-    arr = F.col(fields)
-    n = len(schema.fields)
-    count = F.size(arr)
-    checks = []
-    values = []
-    for i, fld in enumerate(schema.fields):
-        ok, value = field_check(F.get(arr, i), fld.dataType)
+    checks, values = [], []
+    for i, column in enumerate(schema.fields):
+        ok, value = field_check(F.get(fields, i), column.dataType)
         checks.append(F.when(~ok, F.lit(i + 1)))
-        values.append(value.alias(fld.name))
-    first_bad = F.coalesce(*checks) if checks else F.lit(None).cast("int")
-    bad_field = F.when(count != n, F.lit(0)).otherwise(first_bad).cast("int")
-    return records.select("*", count.cast("int").alias("field_count"),
-                          bad_field.isNotNull().alias("bad"), bad_field.alias("bad_field"),
-                          *values)
+        values.append(value.alias(column.name))
+    bad_field = F.when(F.size(fields) != len(schema.fields), F.lit(0)).otherwise(F.coalesce(*checks))
+    return bad_field.cast("int"), F.struct(*values)
+
+
+def type_records(records: DataFrame, schema: T.StructType, fields: str = "fields") -> DataFrame:
+    """Records with ``field_count``, ``bad``, ``bad_field`` and the typed columns of ``schema``."""
+    bad_field, values = record_check(F.col(fields), schema)
+    typed = records.select("*", F.size(fields).alias("field_count"), bad_field.alias("bad_field"), values.alias("_values"))
+    return typed.select(*records.columns, "field_count", F.col("bad_field").isNotNull().alias("bad"), "bad_field",
+                        "_values.*")

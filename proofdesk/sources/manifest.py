@@ -41,8 +41,13 @@ def check_arrivals(manifest: DataFrame, landed_files: DataFrame) -> DataFrame:
         F.coalesce(F.col("size_bytes") > 0, F.lit(False)).alias("available"))
 
 
+def is_workbook(file_type):
+    """Whether a manifest's file type names spreadsheet workbooks, in any case."""
+    return F.coalesce(F.lower(F.trim(file_type)) == "xlsx", F.lit(False))
+
+
 def matched_lines(matches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Landed lines of the non-empty matched files, tagged with their entry and target table."""
+    """Rows of the non-empty matched files, tagged with their entry and target table."""
     files = (matches.where(F.col("size_bytes") > 0)
                     .select("entry_id", "target_table", F.col("file_name").alias("_f")))
     return lines.join(small_side(files), F.col("file_name") == F.col("_f")).drop("_f")

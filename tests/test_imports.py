@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 from datetime import date
 
 import pytest
@@ -12,6 +14,7 @@ from proofdesk import runs
 from proofdesk.plans import imports
 from proofdesk.session import new_run_dir
 from proofdesk.sinks.catalog import TableCatalog
+from proofdesk.sources import workbooks
 from proofdesk.sources.delimited import parse_fields, type_records
 from proofdesk.sources.tables import Tables
 
@@ -116,3 +119,81 @@ def test_hooks_run_when_no_file_is_good(spark):
     audit = imports.import_files(spark, manifest, landed, lines, catalog, run_dir).collect()
     assert [(r.status, r.stage) for r in audit] == [("failed", "parse")]
     assert catalog.table("numbers").count() == 0
+
+
+def _workbook(sheet_rows: str, strings: str = "") -> bytes:
+    """A made-up workbook whose second sheet, the active one, holds ``sheet_rows``."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{rel}"><bookViews><workbookView activeTab="1"/>'
+                      '</bookViews><sheets><sheet r:id="a"/><sheet r:id="b"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/'
+                      '2006/relationships"><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
+                      '<Relationship Id="b" Target="worksheets/sheet2.xml"/></Relationships>')
+        book.writestr("xl/styles.xml", f'<styleSheet {main}><numFmts><numFmt numFmtId="170" formatCode="yyyy\\-mm"/>'
+                      '<numFmt numFmtId="171" formatCode="0.00&quot;days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+                      '<xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>')
+        book.writestr("xl/sharedStrings.xml", f"<sst {main}>{strings}</sst>")
+        book.writestr("xl/worksheets/sheet1.xml", f"<worksheet {main}><sheetData/></worksheet>")
+        book.writestr("xl/worksheets/sheet2.xml", f"<worksheet {main}><sheetData>{sheet_rows}</sheetData></worksheet>")
+    return out.getvalue()
+
+
+def test_sheet_cells_as_text():
+    # shared and rich texts, dates by built-in and own format, a number, a flag, cells and rows without reference
+    content = _workbook(
+        '<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="3"><c r="B3" t="s"><v>1</v></c><c s="1"><v>45597</v></c>'
+        '<c s="2"><v>45603.8512962963</v></c><c s="3"><v>1.5</v></c></row><row r="4"><c r="A4" s="1"/></row>'
+        '<row><c><v>501</v></c><c><v>30.360000000000003</v></c><c t="b"><v>0</v></c><c t="inlineStr"><is><t> x </t></is></c></row>',
+        "<si><t>id</t></si><si><r><t>two </t></r><r><t>parts</t></r></si>")
+    assert list(workbooks.sheet_rows(content)) == [
+        (1, ["id"]), (3, [None, "two parts", "2024-11-01 00:00:00", "2024-11-07 20:25:52", "1.5"]),
+        (5, ["501", "30.36", "false", " x "])]
+
+
+def test_workbook_entries_load_like_delimited_ones(spark):
+    # made-up feed: one good workbook, one with a value right of the last column, one cut off, one empty
+    good = _workbook('<row r="1"><c r="A1"><v>1</v></c></row><row r="3"><c r="A3"><v>7</v></c><c r="B3" s="1"><v>45597.5</v></c></row>'
+                     '<row r="4"><c r="A4"><v>8</v></c></row>')
+    wide = _workbook('<row r="1"><c r="A1"><v>1</v></c></row><row r="5"><c r="D5"><v>7</v></c></row>')
+    contents = {"a.xlsx": good, "b.xlsx": wide, "c.xlsx": good[:200], "d.xlsx": b""}
+    books = spark.createDataFrame([(n, "/in/", len(c), None, bytearray(c)) for n, c in contents.items()],
+                                  FILES + ", content binary")
+    run_dir = new_run_dir(spark, "test-books")
+    catalog = TableCatalog.create(spark, run_dir)
+    catalog.save("days", spark.createDataFrame([], "id long, day date, note string"))
+    manifest = spark.createDataFrame([(1, "Days", "/in/", "*.xlsx", "XLSX", "days", None, None, False)], MANIFEST)
+    audit = imports.import_files(spark, manifest, books, None, catalog, run_dir, books=books)
+    assert sorted((r.file_name, r.status, r.rows_imported, r.bad_record, r.stage) for r in audit.collect()) == [
+        ("a.xlsx", "loaded", 2, None, None), ("b.xlsx", "failed", 0, 5, "parse"),
+        ("c.xlsx", "failed", 0, None, "parse"), ("d.xlsx", "empty", 0, None, None)]
+    assert sorted(map(tuple, catalog.table("days").collect())) == [(7, date(2024, 11, 1), None), (8, None, None)]
+
+
+def test_workbook_files_in_a_folder(spark, tmp_path):
+    (tmp_path / "n.xlsx").write_bytes(_workbook('<row r="1"><c r="A1"><v>1</v></c></row>'))
+    rows = workbooks.read_workbooks(workbooks.workbook_files(spark, f"{tmp_path}/*.xlsx")).collect()
+    assert [tuple(r) for r in rows] == [("n.xlsx", 1, ["1"])]
+
+
+def test_append_goes_by_column_name(spark):
+    catalog = TableCatalog.create(spark, new_run_dir(spark, "test-append"))
+    catalog.save("notes", spark.createDataFrame([("kept", "a", 1)], "note string, name string, id long"))
+    catalog.append("notes", spark.createDataFrame([(2, "b")], "id long, name string"))
+    assert sorted(map(str, catalog.table("notes").collect())) == [
+        "Row(note='kept', name='a', id=1)", "Row(note=None, name='b', id=2)"]
+    with pytest.raises(ValueError, match="no column other"):
+        catalog.append("notes", spark.createDataFrame([(2,)], "other long"))
+
+
+def test_only_a_plain_truncate_of_the_target_empties_it():
+    assert imports.empties(" truncate  table `people`;", "people")
+    assert not any(imports.empties(sql, "people") for sql in (None, "", "TRUNCATE TABLE other", "DELETE FROM people"))
+
+
+def test_nightly_run_scores_the_imported_tables(spark, small):
+    card = runs.nightly_run(spark, small)
+    staff = runs.load_with_hooks(spark, small).where("is_proofer").select("mgr_id")
+    assert sorted(r.mgr_id for r in card.collect()) == sorted(r.mgr_id for r in staff.collect())
