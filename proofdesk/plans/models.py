@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofdesk.functions.dates import seconds_between
@@ -80,13 +80,36 @@ def estimate_minutes_model(timecards: DataFrame, chosen: DataFrame, config: Data
         "job_id", F.sinh("prediction").alias("predicted_minutes"))
 
 
+def with_error_counts(cards: DataFrame, errors: DataFrame, horizon_days: int) -> DataFrame:
+    """``cards`` with their proofer's QA errors before the day of ``out_ts`` (``prior_errors``) and on the
+    ``horizon_days`` days after it (``later_errors``).
+
+    Errors and cards are reduced to a row per proofer and day before anything is ordered, so a busy
+    proofer brings no more rows into one task than there are days.
+    """
+    card_day = F.to_date("out_ts")
+    found = (errors.where(F.col("job_date").isNotNull())
+                   .groupBy("mgr_id", F.to_date("job_date").alias("_day")).agg(F.count(F.lit(1)).alias("_errors")))
+    worked = cards.groupBy("mgr_id", card_day.alias("_day")).agg(F.lit(0).cast("bigint").alias("_errors"))
+    days = found.unionByName(worked).groupBy("mgr_id", "_day").agg(F.sum("_errors").alias("_errors"))
+    order = Window.partitionBy("mgr_id").orderBy(F.unix_date("_day"))
+
+    def errors_in(first: int, last: int):
+        return F.coalesce(F.sum("_errors").over(order.rangeBetween(first, last)), F.lit(0))
+
+    counts = days.select(F.col("mgr_id").alias("_m"), "_day",
+                         errors_in(Window.unboundedPreceding, -1).alias("prior_errors"),
+                         errors_in(1, horizon_days).alias("later_errors"))
+    return cards.join(counts, (F.col("mgr_id") == F.col("_m")) & (card_day == F.col("_day"))).drop("_m", "_day")
+
+
 def qa_error_risk_model(timecards: DataFrame, jobs: DataFrame, reviewers: DataFrame,
                         config: DataFrame, horizon_days: int = 7, seed: int = 7) -> DataFrame:
     """Risk that a proofed job turns into a QA error, for each held-out credited job.
 
     A credited job (last card by a proofer) counts as having turned into an error when its proofer
-    has a QA error dated within ``horizon_days`` after the card closed. The model sees the job's
-    pricing, status, clocked and estimated minutes, and the proofer's QA errors before the card.
+    has a QA error on one of the ``horizon_days`` days after the card closed. The model sees the job's
+    pricing, status, clocked and estimated minutes, and the proofer's QA errors before that day.
     Output: job_id, mgr_id, label and risk (probability of an error).
     """
     last = last_card_per_job(timecards)
@@ -96,23 +119,14 @@ def qa_error_risk_model(timecards: DataFrame, jobs: DataFrame, reviewers: DataFr
                      F.max(F.col("finished").cast("int")).alias("finished"),
                      F.first("job_status").alias("job_status")))
     minutes = (last.select("job_id", card_minutes(last).alias("card_minutes")))
-    errors = qa_errors(jobs).where(F.col("job_date").isNotNull()).select(
-        F.col("mgr_id").alias("_m"), F.col("job_date").alias("_err"))
-    per_job = (credited.where(F.col("out_ts").isNotNull())
-               .join(errors, F.col("mgr_id") == F.col("_m"), "left")
-               .groupBy("job_id", "mgr_id", "out_ts", "est_minutes", "finished", "job_status")
-               .agg(F.max(((F.col("_err") > F.col("out_ts"))
-                           & (F.col("_err") <= F.timestamp_add("DAY", F.lit(horizon_days),
-                                                               F.col("out_ts")))).cast("int"))
-                    .alias("label"),
-                    F.sum((F.col("_err") < F.col("out_ts")).cast("int")).alias("prior_errors")))
+    per_job = with_error_counts(credited.where(F.col("out_ts").isNotNull()), qa_errors(jobs), horizon_days)
     data = (per_job.join(minutes, "job_id", "left")
             .select("job_id", "mgr_id",
-                    F.coalesce(F.col("label"), F.lit(0)).cast("double").alias("label"),
+                    (F.col("later_errors") > 0).cast("double").alias("label"),
                     normalized(F.col("job_status")).alias("status"),
                     F.coalesce(F.col("est_minutes").cast("double"), F.lit(0.0)).alias("est"),
                     F.coalesce(F.col("card_minutes").cast("double"), F.lit(0.0)).alias("minutes"),
-                    F.coalesce(F.col("prior_errors").cast("double"), F.lit(0.0)).alias("prior"),
+                    F.col("prior_errors").cast("double").alias("prior"),
                     F.col("finished").cast("double").alias("finished_flag"),
                     F.hour("out_ts").cast("double").alias("hour"),
                     F.dayofweek("out_ts").cast("double").alias("weekday")))

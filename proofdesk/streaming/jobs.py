@@ -1,10 +1,11 @@
 """Structured Streaming versions of the minute totals, QA error counts and new-job pricing.
 
-Each job reads its source folder as a file stream, keeps its state in Spark's checkpointed
-state store (the checkpoint folder makes a restart resume where it stopped), and writes every
-micro-batch with ``foreachBatch`` as an overwrite of its sink folder, which is idempotent when a
-batch is replayed after a failure. No watermark is set: late rows are never dropped, and the
-state is bounded by the number of keys (reviewers, reviewer-months, jobs).
+Each job reads its source folder as a file stream and keeps its state in Spark's checkpointed state
+store, so a restart resumes where it stopped. A micro-batch writes only the keys that it changed, into
+its own ``batch_id=<n>`` folder of the sink, overwriting it, so a batch replayed after a failure leaves
+no trace of its first try and earlier batches stay untouched. The current result is each key's latest
+change (``current_rows``). No watermark is set: late rows are never dropped, and the state is bounded
+by the number of keys (reviewers, reviewer-months, jobs).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from proofdesk.functions.dates import month_start
 from proofdesk.operators import matching
+from proofdesk.operators.windows import first_per_key
 from proofdesk.plans import pricing, scorecard
 from proofdesk.settings import LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID, STAGED_COLUMNS
 
@@ -32,19 +34,22 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _run(df: DataFrame, mode: str, checkpoint: str, write_batch) -> None:
-    query = (df.writeStream.outputMode(mode)
-               .option("checkpointLocation", checkpoint)
-               .foreachBatch(write_batch)
-               .trigger(availableNow=True)
-               .start())
+def _run(changes: DataFrame, checkpoint: str, sink: str, finish=lambda batch: batch) -> None:
+    """Write the changed rows of every micro-batch, after ``finish``, until the source is used up."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    query = (changes.writeStream.outputMode("update")
+                    .option("checkpointLocation", checkpoint)
+                    .foreachBatch(write)
+                    .trigger(availableNow=True)
+                    .start())
     query.awaitTermination()
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def current_rows(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """The latest row of each key that a stream has written to ``sink``."""
+    return first_per_key(spark.read.parquet(sink), keys, [F.col("batch_id").desc()]).drop("batch_id")
 
 
 def stream_reviewer_minutes(spark: SparkSession, source: str, checkpoint: str, sink: str,
@@ -53,27 +58,23 @@ def stream_reviewer_minutes(spark: SparkSession, source: str, checkpoint: str, s
     schema = spark.read.parquet(source).schema
     cards = file_stream(spark, source, schema, files_per_batch)
     totals = scorecard.reviewer_minutes_by_period(cards, as_of)
-    _run(totals, "complete", checkpoint, _overwrite(sink))
-    return spark.read.parquet(sink)
+    _run(totals, checkpoint, sink)
+    return current_rows(spark, sink, ["mgr_id"])
 
 
 def stream_qa_error_counts(spark: SparkSession, source: str, checkpoint: str, sink: str,
                            qa_survey_id: int = QA_SURVEY_ID,
                            files_per_batch: int | None = None) -> DataFrame:
     """QA errors and distinct erring jobs per reviewer per month, kept current as export rows
-    stream in. The state holds one count per (reviewer, month, job); each batch rolls it up."""
+    stream in. The state and the sink hold one count per (reviewer, month, job), rolled up on reading."""
     schema = spark.read.parquet(source).schema
     rows = scorecard.qa_errors(file_stream(spark, source, schema, files_per_batch), qa_survey_id)
     per_job = (rows.groupBy("mgr_id", month_start(F.col("job_date")).alias("month"), "job_id")
                    .agg(F.count(F.lit(1)).alias("_rows")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("mgr_id", "month")
-              .agg(F.sum("_rows").alias("errors"), F.count("job_id").alias("jobs"))
-              .write.mode("overwrite").parquet(sink))
-
-    _run(per_job, "complete", checkpoint, write)
-    return spark.read.parquet(sink)
+    _run(per_job, checkpoint, sink)
+    return (current_rows(spark, sink, ["mgr_id", "month", "job_id"]).groupBy("mgr_id", "month")
+            .agg(F.sum("_rows").alias("errors"), F.count("job_id").alias("jobs")))
 
 
 def stream_new_jobs(spark: SparkSession, source: str, config: DataFrame, overrides: DataFrame,
@@ -94,9 +95,6 @@ def stream_new_jobs(spark: SparkSession, source: str, config: DataFrame, overrid
     winner = F.min(F.struct(F.col("spm_id"), *[F.col(c) for c in others])).alias("_w")
     best = fresh.groupBy("job_id").agg(winner)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        chosen = batch.select("job_id", "_w.*")
-        pricing.to_ledger_rows(chosen, config).write.mode("overwrite").parquet(sink)
-
-    _run(best, "complete", checkpoint, write)
-    return spark.read.parquet(sink)
+    _run(best, checkpoint, sink,
+         lambda batch: pricing.to_ledger_rows(batch.select("job_id", "_w.*"), config))
+    return current_rows(spark, sink, ["job_id"])

@@ -64,3 +64,12 @@ def test_minutes_far_out_reach_training(spark):
 def test_ledger_keeps_its_rows_and_gains_the_new_jobs(spark, odd):
     added = runs.new_jobs(spark, odd)
     assert rows_of(runs.append_new_jobs(spark, odd)) == rows_of(added)
+
+
+def test_error_counts_around_a_card(spark):
+    cards = spark.createDataFrame([(1, 7, "2024-03-10 09:00:00"), (2, 7, "2024-03-20 09:00:00"), (3, 8, "2024-03-10 09:00:00")],
+                                  "job_id long, mgr_id long, out_ts string").withColumn("out_ts", F.col("out_ts").cast("timestamp_ntz"))
+    errors = spark.createDataFrame([(7, d) for d in ("2024-03-01", "2024-03-10", "2024-03-17", "2024-03-18", None)],
+                                   "mgr_id long, job_date string").withColumn("job_date", F.col("job_date").cast("timestamp_ntz"))
+    got = models.with_error_counts(cards, errors, 7).select("job_id", "prior_errors", "later_errors")
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (2, 4, 0), (3, 0, 0)]

@@ -11,6 +11,7 @@ from proofdesk.session import new_run_dir
 from proofdesk.sources.tables import Tables
 from proofdesk.streaming import jobs as stream_jobs
 from proofdesk.streaming.timecard_import import LINES_SCHEMA, stream_timecard_files
+from conftest import rows_of
 
 
 def test_minutes_stream_over_many_files_with_restart(spark, small):
@@ -45,3 +46,22 @@ def test_timecard_file_stream_survives_a_failed_batch(spark, small):
     got = stream_timecard_files(*args)
     want = runs.load_timecards_from_files(spark, small)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_new_jobs_stream_in_any_order_equals_the_batch_job(spark, odd):
+    run_dir = new_run_dir(spark, "test-stream-new-jobs")
+    t, source = Tables(spark, odd), f"{run_dir}/staged"
+    first, second = t.staged_jobs.randomSplit([1.0, 1.0], seed=3)
+    args = (spark, source, t.survey_config, t.match_overrides, t.job_ledger, runs.RUN_AS_OF, f"{run_dir}/ckpt", f"{run_dir}/sink")
+    second.repartition(3).write.parquet(source)
+    stream_jobs.stream_new_jobs(*args, files_per_batch=2)
+    written = spark.read.parquet(f"{run_dir}/sink/batch_id=0").inputFiles()
+    first.repartition(2).write.mode("append").parquet(source)
+    got = stream_jobs.stream_new_jobs(*args, files_per_batch=1)
+    assert rows_of(got) == rows_of(runs.new_jobs(spark, odd))
+    assert spark.read.parquet(f"{run_dir}/sink/batch_id=0").inputFiles() == written
+
+
+def test_qa_error_stream_equals_the_batch_job(spark, odd):
+    assert rows_of(runs.streaming_qa_error_counts(spark, odd)) == rows_of(
+        runs.qa_errors_by_month(spark, odd).select("mgr_id", "month", "errors", "jobs"))
