@@ -31,34 +31,34 @@ NUMBER, NAME, UNIT = "", "", ""
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters, digits and marks."""
-    return F.split(F.trim(F.lower(text)), rf"[^\p{{L}}0-9{NUMBER}{NAME}{UNIT}]++")
+    """Lower-case runs of letters, digits and marks; a point, colon or slash between digits belongs to its word."""
+    kept = rf"\p{{L}}0-9{NUMBER}{NAME}{UNIT}"
+    return F.split(F.trim(F.lower(text)), rf"(?:[^{kept}.:/]|[.:/](?![0-9])|(?<![0-9])[.:/])++")
 
 
 # Each pattern starts with what is rare in prose and looks back from there, which keeps scans fast.
 A_NAME = r"\p{Lu}(?<=[\p{L}0-9,;] \p{Lu})\p{Ll}++(?!\p{L})"
-A_NUMBER = r"[0-9](?<![\p{L}0-9][0-9])[0-9]*+(?:[.,:/][0-9]++)*+(?!\p{L})"
-
-
-def template(text: Column) -> Column:
-    """The words of a text, with a bare mark in place of each number, name and unit."""
-    text = F.regexp_replace(text, A_NUMBER, NUMBER)
-    text = F.regexp_replace(text, rf"{NUMBER} ?(?:{'|'.join(UNITS)})(?![\p{{L}}0-9])", f"{NUMBER} {UNIT}")
-    return _words(F.regexp_replace(text, A_NAME, NAME))
+A_NUMBER = r"[0-9](?<![\p{L}0-9][0-9])[0-9]*+(?:[.:/][0-9]++)*+(?!\p{L})"
 
 
 def filled(text: Column) -> Column:
-    """The words of ``template``, where each mark is followed by the value that it stands for."""
+    """The words of a text, with a mark before each number, name and unit."""
+    text = F.regexp_replace(text, r",(?<=[0-9],)(?=[0-9])", "")
     text = F.regexp_replace(text, A_NUMBER, f"{NUMBER}$0")
-    text = F.regexp_replace(text, r"(?<=[0-9])[.,:/](?=[0-9])", "")
-    text = F.regexp_replace(text, rf"({NUMBER}[0-9]++) ?({'|'.join(UNITS)})(?![\p{{L}}0-9])", f"$1 {UNIT}$2")
+    text = F.regexp_replace(text, rf"({NUMBER}[0-9]++(?:[.:/][0-9]++)*+) ?({'|'.join(UNITS)})(?![\p{{L}}0-9])", f"$1 {UNIT}$2")
     return _words(F.regexp_replace(text, A_NAME, f"{NAME}$0"))
 
 
+def template(words: Column) -> Column:
+    """``filled`` words with the bare mark in place of each number, name and unit."""
+    first = lambda w: F.substring(w, 1, 1)
+    return F.transform(words, lambda w: F.when(first(w).isin(NUMBER, NAME, UNIT), first(w)).otherwise(w))
+
+
 def _windows(texts: DataFrame) -> DataFrame:
     """``texts`` with a row for each window of its text: where it starts (at) and its hash (window).
     Positions are exploded and words picked by position, so no window is ever built as an array."""
-    exploded = texts.withColumn("template", template(F.col("text"))).select(
+    exploded = texts.withColumn("template", template(filled(F.col("text")))).select(
         *texts.columns, "template", F.posexplode_outer("template").alias("at", "_"))
     picked = [F.get("template", F.col("at") + i) for i in range(WINDOW)]
     return exploded.where(F.col("at") + WINDOW <= F.size("template")).select(
@@ -69,7 +69,7 @@ def passages(benchmark: DataFrame) -> DataFrame:
     """(item_id, item_at, window, n_windows) for the windows of ``benchmark`` (item_id, text) with enough
     plain words; of passages with equal words, the one with the least id stands for all."""
     once = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    marks = F.size(F.filter(F.slice(template(F.col("text")), F.col("at") + 1, WINDOW),
+    marks = F.size(F.filter(F.slice(template(filled(F.col("text"))), F.col("at") + 1, WINDOW),
                             lambda w: w.isin(NUMBER, NAME, UNIT)))
     cut = stored(_windows(once).where(marks <= WINDOW - LEAST_PLAIN).select(
         "item_id", F.col("at").alias("item_at"), "window"), "benchmark-windows")

@@ -104,6 +104,19 @@ def test_asked_again_with_other_values(spark):
     assert {r.doc_id for r in decontamination.clean_rows(docs, asked).collect()} == {2, 3, 4, 5, None}
 
 
+def leaked(spark, asked, *texts):
+    """Which of ``texts`` hold the passage ``asked``."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    passage = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    return sorted(r.doc_id for r in decontamination.leaks(docs, passage).collect())
+
+
+def test_copy_after_glued_numbers(spark):
+    # made-up question after numbers that letters follow
+    asked = "When Tom met Ann near the old mill, what did Tom give to Ann and why?"
+    assert leaked(spark, asked, *(f"It was {n} then. {asked}" for n in ("1.5kg", "10:30am", "10:00:00Z", "2.5x 3,5y"))) == [0, 1, 2, 3]
+
+
 def test_licence_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only AND BSD-3-Clause") == [frozenset({"mit"}), frozenset({"gpl", "bsd"})]
     assert licenses.evaluate("(MIT OR Apache-2.0) AND GPL-2.0 WITH Classpath-exception-2.0") == [
