@@ -2,7 +2,8 @@
 
 A text becomes a template: numbers, names (capitalised words inside a sentence) and units after a
 number turn into typed placeholders, the rest into lower-case words. Windows of five template words
-are hashed and joined with those of the benchmark. Windows of one passage that meet at about the same
+are hashed and joined with those of the benchmark; so are windows of the words as they stand, which find
+exact copies where a passage has few plain words. Windows of one passage that meet at about the same
 place are counted together; where they cover enough of the passage, the values that fill its
 placeholders are compared: one value of the passage must stand for one value in the document
 throughout, as it does in a copy and in a question asked again with other values.
@@ -26,6 +27,8 @@ LEAST_PLAIN = 3
 
 UNITS = ("kg", "g", "mg", "km", "m", "cm", "mm", "miles?", "feet", "inch(?:es)?", "pounds?", "ounces?", "litres?", "liters?",
          "ml", "hours?", "minutes?", "seconds?", "days?", "weeks?", "months?", "years?", "dollars?", "euros?", "cents?", "percent")
+# How a passage is read: as a template, or word for word.
+TEMPLATE, LITERAL = 0, 1
 # Private-use characters that open a placeholder's value in a marked text.
 NUMBER, NAME, UNIT = "", "", ""
 
@@ -33,7 +36,7 @@ NUMBER, NAME, UNIT = "", "", ""
 def _words(text: Column) -> Column:
     """Lower-case runs of letters, digits and marks; a point, colon or slash between digits belongs to its word."""
     kept = rf"\p{{L}}0-9{NUMBER}{NAME}{UNIT}"
-    return F.split(F.trim(F.lower(text)), rf"(?:[^{kept}.:/]|[.:/](?![0-9])|(?<![0-9])[.:/])++")
+    return F.array_remove(F.split(F.lower(text), rf"(?:[^{kept}.:/]|[.:/](?![0-9])|(?<![0-9])[.:/])++"), "")
 
 
 # Each pattern starts with what is rare in prose and looks back from there, which keeps scans fast.
@@ -55,37 +58,55 @@ def template(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(first(w).isin(NUMBER, NAME, UNIT), first(w)).otherwise(w))
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """``texts`` with a row for each window of its text: where it starts (at) and its hash (window).
+def literal(words: Column) -> Column:
+    """``filled`` words without the marks."""
+    return F.transform(words, lambda w: F.when(F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT), F.substring(w, 2, 1 << 30)).otherwise(w))
+
+
+def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``texts`` with a row for each word of its text: its position (at), the number of words (n_words), and of the
+    window that starts there the placeholders (marks) and the hashes as a template (template) and word for word
+    (literal); shortN is the hash of N words for each N of ``lengths``. Hashes past the end are null.
     Positions are exploded and words picked by position, so no window is ever built as an array."""
-    exploded = texts.withColumn("template", template(filled(F.col("text")))).select(
-        *texts.columns, "template", F.posexplode_outer("template").alias("at", "_"))
-    picked = [F.get("template", F.col("at") + i) for i in range(WINDOW)]
-    return exploded.where(F.col("at") + WINDOW <= F.size("template")).select(
-        *texts.columns, "at", F.xxhash64(*picked).alias("window"))
+    read = texts.withColumn("filled", filled(F.col("text"))).select(
+        *texts.columns, template(F.col("filled")).alias("_template"), literal(F.col("filled")).alias("_literal"))
+    exploded = read.select("*", F.posexplode("_literal").alias("at", "_"))
+
+    def window(words: str, length: int) -> Column:
+        picked = [F.get(words, F.col("at") + i) for i in range(length)]
+        return F.when(F.col("at") + length <= F.size(words), F.xxhash64(*picked))
+
+    marks = sum(F.coalesce(F.get("_template", F.col("at") + i).isin(NUMBER, NAME, UNIT), F.lit(False)).cast("int") for i in range(WINDOW))
+    return exploded.select(*texts.columns, "at", F.size("_literal").alias("n_words"), marks.alias("marks"),
+                           window("_template", WINDOW).alias("template"), window("_literal", WINDOW).alias("literal"),
+                           *(window("_literal", n).alias(f"short{n}") for n in lengths))
 
 
 def passages(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item_at, window, n_windows) for the windows of ``benchmark`` (item_id, text) with enough
-    plain words; of passages with equal words, the one with the least id stands for all."""
+    """(item_id, reading, item_at, length, window, n_windows) for the windows of ``benchmark`` (item_id, text): as
+    templates those with enough plain words, word for word all, or all words of a passage that is shorter than a
+    window; of passages with equal words, the one with the least id stands for all."""
     once = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    marks = F.size(F.filter(F.slice(template(filled(F.col("text"))), F.col("at") + 1, WINDOW),
-                            lambda w: w.isin(NUMBER, NAME, UNIT)))
-    cut = stored(_windows(once).where(marks <= WINDOW - LEAST_PLAIN).select(
-        "item_id", F.col("at").alias("item_at"), "window"), "benchmark-windows")
-    return cut.join(cut.groupBy("item_id").agg(F.count("*").alias("n_windows")), "item_id")
+    shorter = list(range(1, WINDOW))
+    whole = F.coalesce(*(F.when((F.col("at") == 0) & (F.col("n_words") == n), F.col(f"short{n}")) for n in shorter))
+    readings = F.array(F.struct(F.lit(TEMPLATE).alias("reading"), F.when(F.col("marks") <= WINDOW - LEAST_PLAIN, F.col("template")).alias("window")),
+                       F.struct(F.lit(LITERAL).alias("reading"), F.coalesce("literal", whole).alias("window")))
+    cut = stored(_windows(once, shorter).select(
+        "item_id", F.col("at").alias("item_at"), F.least("n_words", F.lit(WINDOW)).alias("length"), F.inline(readings))
+        .where("window is not null"), "benchmark-windows")
+    return cut.join(cut.groupBy("item_id", "reading").agg(F.count("*").alias("n_windows")), ["item_id", "reading"])
 
 
 def _with_agreement(covered: DataFrame) -> DataFrame:
     """``covered`` (hits of a passage in a text, with the words of both as asked and told) with agreed:
     of the passage's placeholder values, the share that stands for one value throughout."""
     marks = f"^[{NUMBER}{NAME}{UNIT}]"
+    passage = ["key", "item_id", "reading", "n_windows", "start", "held"]
     aligned = covered.withColumn("hit", F.explode("hits")).select(
-        "key", "item_id", "n_windows", "start", "held", F.filter(F.arrays_zip(
+        *passage, F.filter(F.arrays_zip(
             F.slice("asked", F.col("hit.item_at") + 1, WINDOW).alias("asked"),
             F.slice("told", F.col("hit.at") + 1, WINDOW).alias("told")), lambda v: v["asked"].rlike(marks)).alias("values"))
-    pairs = aligned.groupBy("key", "item_id", "n_windows", "start", "held").agg(
-        F.array_distinct(F.flatten(F.collect_set("values"))).alias("pairs"))
+    pairs = aligned.groupBy(*passage).agg(F.array_distinct(F.flatten(F.collect_set("values"))).alias("pairs"))
     asked = F.size(F.array_distinct(F.transform("pairs", lambda v: v["asked"])))
     return pairs.withColumn("agreed", F.when(F.size("pairs") > 0, asked / F.size("pairs")).otherwise(1.0))
 
@@ -95,30 +116,34 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
     where the passage starts, the share of its windows found, and the share of its placeholder values
     that stand for one value throughout (1 if it has none).
 
-    Null and empty texts and passages under five words hold nothing; rows with a null key are left
-    out. Repeated rows count once. Other columns are ignored.
+    Passages under five words are found word for word. Null and empty texts hold nothing; rows with a null
+    key are left out. Repeated rows count once. Other columns are ignored.
     """
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), "text")
     known = stored(passages(benchmark), "benchmark-passages")
-    hits = _windows(docs).join(small_side(known), "window").select(
-        "key", "item_id", "n_windows", "item_at", "at", (F.col("at") - F.col("item_at")).alias("start"))
+    lengths = sorted(r["length"] for r in known.where(F.col("length") < WINDOW).select("length").distinct().collect())
+    # A window without placeholders is the same in both readings and is looked up once.
+    windows = F.array("template", F.when(F.col("literal") != F.col("template"), F.col("literal")), *(f"short{n}" for n in lengths))
+    hits = _windows(docs, lengths).select("key", "at", F.explode(windows).alias("window")).join(small_side(known), "window").select(
+        "key", "item_id", "reading", "n_windows", "item_at", "at", (F.col("at") - F.col("item_at")).alias("start"))
     # Overlapping stretches, so that windows up to SLACK words apart meet in at least one of them.
     near = hits.withColumn("stretch", F.explode(F.array(F.floor(F.col("start") / (2 * SLACK)) * 2,
                                                         F.floor((F.col("start") + SLACK) / (2 * SLACK)) * 2 + 1)))
-    covered = stored(near.groupBy("key", "item_id", "n_windows", "stretch").agg(
+    covered = stored(near.groupBy("key", "item_id", "reading", "n_windows", "stretch").agg(
         F.min("start").alias("start"), F.collect_set(F.struct("item_at", "at")).alias("hits")).withColumn(
         "held", F.size(F.array_distinct(F.transform("hits", lambda h: h["item_at"])))).where(
         F.col("held") >= LEAST_COVER * F.col("n_windows")), "covered-passages")
     asked = benchmark.select("item_id", filled(F.col("text")).alias("asked"))
     # Both texts' words are columns before the hits are exploded, so each is split once.
     compared = _with_agreement(docs.join(small_side(covered), "key").join(small_side(asked), "item_id")
-                                   .withColumn("told", filled(F.col("text"))).drop("text"))
-    best = F.max_by(F.struct("start", "held", "agreed"), F.struct("held", "agreed", -F.col("start")))
+                                   .withColumn("told", literal(filled(F.col("text")))).drop("text"))
+    cover = F.col("held") / F.col("n_windows")
+    best = F.max_by(F.struct("start", cover.alias("cover"), "agreed"), F.struct(cover, "agreed", -F.col("start")))
     return (compared.where(F.col("agreed") >= LEAST_AGREED)
-                    .groupBy("key", "item_id", "n_windows").agg(best.alias("best"))
+                    .groupBy("key", "item_id").agg(best.alias("best"))
                     .select(F.col("key").alias(key), "item_id",
                             F.greatest("best.start", F.lit(0)).cast("long").alias("first_word"),
-                            (F.col("best.held") / F.col("n_windows")).alias("cover"), F.col("best.agreed").alias("agreed")))
+                            F.col("best.cover").alias("cover"), F.col("best.agreed").alias("agreed")))
 
 
 def clean_rows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

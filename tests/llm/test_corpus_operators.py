@@ -100,8 +100,8 @@ def test_asked_again_with_other_values(spark):
         (1, "So, Bob has 7 apples, and Eve gave Bob 5 kg of pears in the yard; how many does Bob hold?"),
         (2, "So, Bob has 7 apples, and Eve gave Dan 5 kg of pears in the yard; how many does Zed hold?"),
         (3, "Tom has a yard. Too short. Pears and apples are many."), (4, None), (5, ""), (None, "x")], "doc_id long, text string")
-    assert [(r.doc_id, r.item_id) for r in decontamination.leaks(docs, asked).collect()] == [(1, 7)]
-    assert {r.doc_id for r in decontamination.clean_rows(docs, asked).collect()} == {2, 3, 4, 5, None}
+    assert [(r.doc_id, r.item_id) for r in decontamination.leaks(docs, asked).orderBy("doc_id").collect()] == [(1, 7), (3, 9)]
+    assert {r.doc_id for r in decontamination.clean_rows(docs, asked).collect()} == {2, 4, 5, None}
 
 
 def leaked(spark, asked, *texts):
@@ -117,6 +117,13 @@ def test_copy_after_glued_numbers(spark):
     assert leaked(spark, asked, *(f"It was {n} then. {asked}" for n in ("1.5kg", "10:30am", "10:00:00Z", "2.5x 3,5y"))) == [0, 1, 2, 3]
 
 
+def test_exact_copies_with_few_plain_words(spark):
+    # made-up sums and a short question
+    asked = "What is 15 + 27 - 8 * 3?"
+    assert leaked(spark, asked, f"Sums: {asked} Think.", "Sums: What is 14 + 26 - 7 * 2? Think.", asked) == [0, 2]
+    assert leaked(spark, "Who is Ann?", "Now, who is Ann? Nobody knows.", "Who is Bob?", "who is") == [0]
+
+
 def test_licence_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only AND BSD-3-Clause") == [frozenset({"mit"}), frozenset({"gpl", "bsd"})]
     assert licenses.evaluate("(MIT OR Apache-2.0) AND GPL-2.0 WITH Classpath-exception-2.0") == [
