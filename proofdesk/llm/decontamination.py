@@ -3,7 +3,8 @@
 A text becomes a template: numbers, names (capitalised words inside a sentence) and units after a
 number turn into typed placeholders, the rest into lower-case words. Windows of five template words
 are hashed and joined with those of the benchmark; so are windows of the words as they stand, which find
-exact copies where a passage has few plain words. Windows of one passage that meet at about the same
+exact copies where a passage has few plain words, and of a template in which capitalised words at the start
+of a sentence are names too. Windows of one passage that meet at about the same
 place are counted together; where they cover enough of the passage, the values that fill its
 placeholders are compared: one value of the passage must stand for one value in the document
 throughout, as it does in a copy and in a question asked again with other values.
@@ -27,59 +28,70 @@ LEAST_PLAIN = 3
 
 UNITS = ("kg", "g", "mg", "km", "m", "cm", "mm", "miles?", "feet", "inch(?:es)?", "pounds?", "ounces?", "litres?", "liters?",
          "ml", "hours?", "minutes?", "seconds?", "days?", "weeks?", "months?", "years?", "dollars?", "euros?", "cents?", "percent")
-# How a passage is read: as a template, or word for word.
-TEMPLATE, LITERAL = 0, 1
+# How a passage is read: as a template, as one where each capitalised word is a name, or word for word.
+TEMPLATE, CAPITALS, LITERAL = 0, 1, 2
 # Private-use characters that open a placeholder's value in a marked text.
-NUMBER, NAME, UNIT = "", "", ""
+NUMBER, NAME, UNIT, OPENING = "", "", "", ""
+MARKS = NUMBER + NAME + UNIT + OPENING
 
 
 def _words(text: Column) -> Column:
     """Lower-case runs of letters, digits and marks; a point, colon or slash between digits belongs to its word."""
-    kept = rf"\p{{L}}0-9{NUMBER}{NAME}{UNIT}"
+    kept = rf"\p{{L}}0-9{MARKS}"
     return F.array_remove(F.split(F.lower(text), rf"(?:[^{kept}.:/]|[.:/](?![0-9])|(?<![0-9])[.:/])++"), "")
 
 
 # Each pattern starts with what is rare in prose and looks back from there, which keeps scans fast.
 A_NAME = r"\p{Lu}(?<=[\p{L}0-9,;] \p{Lu})\p{Ll}++(?!\p{L})"
+AN_OPENING = rf"\p{{Lu}}(?<![\p{{L}}0-9{MARKS}]\p{{Lu}})\p{{Ll}}++(?!\p{{L}})"
 A_NUMBER = r"[0-9](?<![\p{L}0-9][0-9])[0-9]*+(?:[.:/][0-9]++)*+(?!\p{L})"
 
 
 def filled(text: Column) -> Column:
-    """The words of a text, with a mark before each number, name and unit."""
+    """The words of a text, with a mark before each number, name, unit and other capitalised word."""
     text = F.regexp_replace(text, r",(?<=[0-9],)(?=[0-9])", "")
     text = F.regexp_replace(text, A_NUMBER, f"{NUMBER}$0")
     text = F.regexp_replace(text, rf"({NUMBER}[0-9]++(?:[.:/][0-9]++)*+) ?({'|'.join(UNITS)})(?![\p{{L}}0-9])", f"$1 {UNIT}$2")
-    return _words(F.regexp_replace(text, A_NAME, f"{NAME}$0"))
+    text = F.regexp_replace(text, A_NAME, f"{NAME}$0")
+    return _words(F.regexp_replace(text, AN_OPENING, f"{OPENING}$0"))
 
 
-def template(words: Column) -> Column:
-    """``filled`` words with the bare mark in place of each number, name and unit."""
-    first = lambda w: F.substring(w, 1, 1)
-    return F.transform(words, lambda w: F.when(first(w).isin(NUMBER, NAME, UNIT), first(w)).otherwise(w))
+def template(words: Column, capitals: bool = False) -> Column:
+    """``filled`` words with the bare mark in place of each number, name and unit. ``capitals``: whether other
+    capitalised words are names too."""
+    def bare(word: Column) -> Column:
+        first = F.substring(word, 1, 1)
+        return (F.when(first.isin(NUMBER, NAME, UNIT), first)
+                 .when(first == OPENING, F.lit(NAME) if capitals else F.substring(word, 2, 1 << 30)).otherwise(word))
+    return F.transform(words, bare)
 
 
 def literal(words: Column) -> Column:
     """``filled`` words without the marks."""
-    return F.transform(words, lambda w: F.when(F.substring(w, 1, 1).isin(NUMBER, NAME, UNIT), F.substring(w, 2, 1 << 30)).otherwise(w))
+    return F.transform(words, lambda w: F.when(F.substring(w, 1, 1).isin(*MARKS), F.substring(w, 2, 1 << 30)).otherwise(w))
 
 
 def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``texts`` with a row for each word of its text: its position (at), the number of words (n_words), and of the
-    window that starts there the placeholders (marks) and the hashes as a template (template) and word for word
-    (literal); shortN is the hash of N words for each N of ``lengths``. Hashes past the end are null.
-    Positions are exploded and words picked by position, so no window is ever built as an array."""
+    """``texts`` with a row for each word of its text: its position (at), the number of words (n_words), and for the
+    window that starts there its hash in each reading (template, capitals, literal) and the placeholders of the
+    first two (template_marks, capitals_marks); shortN is the hash of N words for each N of ``lengths``. Hashes
+    past the end are null. Positions are exploded and words picked by position, so no window is built as an array."""
+    words = F.col("filled")
     read = texts.withColumn("filled", filled(F.col("text"))).select(
-        *texts.columns, template(F.col("filled")).alias("_template"), literal(F.col("filled")).alias("_literal"))
+        *texts.columns, template(words).alias("_template"), template(words, True).alias("_capitals"), literal(words).alias("_literal"))
     exploded = read.select("*", F.posexplode("_literal").alias("at", "_"))
 
-    def window(words: str, length: int) -> Column:
+    def window(words: str, length: int = WINDOW) -> Column:
         picked = [F.get(words, F.col("at") + i) for i in range(length)]
         return F.when(F.col("at") + length <= F.size(words), F.xxhash64(*picked))
 
-    marks = sum(F.coalesce(F.get("_template", F.col("at") + i).isin(NUMBER, NAME, UNIT), F.lit(False)).cast("int") for i in range(WINDOW))
-    return exploded.select(*texts.columns, "at", F.size("_literal").alias("n_words"), marks.alias("marks"),
-                           window("_template", WINDOW).alias("template"), window("_literal", WINDOW).alias("literal"),
-                           *(window("_literal", n).alias(f"short{n}") for n in lengths))
+    def marks(words: str) -> Column:
+        return sum(F.coalesce(F.get(words, F.col("at") + i).isin(NUMBER, NAME, UNIT), F.lit(False)).cast("int") for i in range(WINDOW))
+
+    return exploded.select(*texts.columns, "at", F.size("_literal").alias("n_words"),
+                           window("_template").alias("template"), marks("_template").alias("template_marks"),
+                           window("_capitals").alias("capitals"), marks("_capitals").alias("capitals_marks"),
+                           window("_literal").alias("literal"), *(window("_literal", n).alias(f"short{n}") for n in lengths))
 
 
 def passages(benchmark: DataFrame) -> DataFrame:
@@ -89,8 +101,9 @@ def passages(benchmark: DataFrame) -> DataFrame:
     once = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     shorter = list(range(1, WINDOW))
     whole = F.coalesce(*(F.when((F.col("at") == 0) & (F.col("n_words") == n), F.col(f"short{n}")) for n in shorter))
-    readings = F.array(F.struct(F.lit(TEMPLATE).alias("reading"), F.when(F.col("marks") <= WINDOW - LEAST_PLAIN, F.col("template")).alias("window")),
-                       F.struct(F.lit(LITERAL).alias("reading"), F.coalesce("literal", whole).alias("window")))
+    plain = {name: F.when(F.col(f"{name}_marks") <= WINDOW - LEAST_PLAIN, F.col(name)) for name in ("template", "capitals")}
+    readings = F.array(*(F.struct(F.lit(reading).alias("reading"), window.alias("window")) for reading, window in (
+        (TEMPLATE, plain["template"]), (CAPITALS, plain["capitals"]), (LITERAL, F.coalesce("literal", whole)))))
     cut = stored(_windows(once, shorter).select(
         "item_id", F.col("at").alias("item_at"), F.least("n_words", F.lit(WINDOW)).alias("length"), F.inline(readings))
         .where("window is not null"), "benchmark-windows")
@@ -100,13 +113,17 @@ def passages(benchmark: DataFrame) -> DataFrame:
 def _with_agreement(covered: DataFrame) -> DataFrame:
     """``covered`` (hits of a passage in a text, with the words of both as asked and told) with agreed:
     of the passage's placeholder values, the share that stands for one value throughout."""
-    marks = f"^[{NUMBER}{NAME}{UNIT}]"
+    marked = F.when(F.col("reading") == CAPITALS, MARKS).otherwise(NUMBER + NAME + UNIT)
     passage = ["key", "item_id", "reading", "n_windows", "start", "held"]
     aligned = covered.withColumn("hit", F.explode("hits")).select(
         *passage, F.filter(F.arrays_zip(
             F.slice("asked", F.col("hit.item_at") + 1, WINDOW).alias("asked"),
-            F.slice("told", F.col("hit.at") + 1, WINDOW).alias("told")), lambda v: v["asked"].rlike(marks)).alias("values"))
-    pairs = aligned.groupBy(*passage).agg(F.array_distinct(F.flatten(F.collect_set("values"))).alias("pairs"))
+            F.slice("told", F.col("hit.at") + 1, WINDOW).alias("told")),
+            lambda v: F.contains(marked, F.substring(v["asked"], 1, 1))).alias("values"))
+    # A name is the same one at the start of a sentence and inside.
+    alike = F.transform(F.flatten(F.collect_set("values")), lambda v: F.struct(
+        F.translate(v["asked"], OPENING, NAME).alias("asked"), v["told"].alias("told")))
+    pairs = aligned.groupBy(*passage).agg(F.array_distinct(alike).alias("pairs"))
     asked = F.size(F.array_distinct(F.transform("pairs", lambda v: v["asked"])))
     return pairs.withColumn("agreed", F.when(F.size("pairs") > 0, asked / F.size("pairs")).otherwise(1.0))
 
@@ -122,8 +139,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), "text")
     known = stored(passages(benchmark), "benchmark-passages")
     lengths = sorted(r["length"] for r in known.where(F.col("length") < WINDOW).select("length").distinct().collect())
-    # A window without placeholders is the same in both readings and is looked up once.
-    windows = F.array("template", F.when(F.col("literal") != F.col("template"), F.col("literal")), *(f"short{n}" for n in lengths))
+    # A window that is the same in several readings is looked up once.
+    windows = F.array("template", F.when(F.col("capitals") != F.col("template"), F.col("capitals")),
+                      F.when(~F.col("literal").isin(F.col("template"), F.col("capitals")), F.col("literal")), *(f"short{n}" for n in lengths))
     hits = _windows(docs, lengths).select("key", "at", F.explode(windows).alias("window")).join(small_side(known), "window").select(
         "key", "item_id", "reading", "n_windows", "item_at", "at", (F.col("at") - F.col("item_at")).alias("start"))
     # Overlapping stretches, so that windows up to SLACK words apart meet in at least one of them.

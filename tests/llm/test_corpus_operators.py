@@ -124,6 +124,13 @@ def test_exact_copies_with_few_plain_words(spark):
     assert leaked(spark, "Who is Ann?", "Now, who is Ann? Nobody knows.", "Who is Bob?", "who is") == [0]
 
 
+def test_names_that_open_sentences(spark):
+    # made-up question, asked again with another name, and with names that don't fit together
+    asked = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. How many does Tom have?"
+    assert leaked(spark, asked, "Now. Bob has 7 apples. Bob buys 4 more. Bob eats 1. How many does Bob have?", asked.lower(),
+                  "Now. Bob has 7 apples. Eve buys 4 more. Dan eats 1. How many does Zed have?") == [0, 1]
+
+
 def test_licence_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only AND BSD-3-Clause") == [frozenset({"mit"}), frozenset({"gpl", "bsd"})]
     assert licenses.evaluate("(MIT OR Apache-2.0) AND GPL-2.0 WITH Classpath-exception-2.0") == [
