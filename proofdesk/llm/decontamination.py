@@ -44,14 +44,16 @@ def _words(text: Column) -> Column:
 # Each pattern starts with what is rare in prose and looks back from there, which keeps scans fast.
 A_NAME = r"\p{Lu}(?<=[\p{L}0-9,;] \p{Lu})\p{Ll}++(?!\p{L})"
 AN_OPENING = rf"\p{{Lu}}(?<![\p{{L}}0-9{MARKS}]\p{{Lu}})\p{{Ll}}++(?!\p{{L}})"
-A_NUMBER = r"[0-9](?<![\p{L}0-9][0-9])[0-9]*+(?:[.:/][0-9]++)*+(?!\p{L})"
+# Units may follow their number without a blank.
+A_UNIT = rf"(?i:{'|'.join(UNITS)})(?![\p{{L}}0-9])"
+A_NUMBER = r"[0-9](?<![\p{L}0-9][0-9])[0-9]*+(?:[.:/][0-9]++)*+(?:(?!\p{L})|(?=" + A_UNIT + "))"
 
 
 def filled(text: Column) -> Column:
     """The words of a text, with a mark before each number, name, unit and other capitalised word."""
     text = F.regexp_replace(text, r",(?<=[0-9],)(?=[0-9])", "")
     text = F.regexp_replace(text, A_NUMBER, f"{NUMBER}$0")
-    text = F.regexp_replace(text, rf"({NUMBER}[0-9]++(?:[.:/][0-9]++)*+) ?({'|'.join(UNITS)})(?![\p{{L}}0-9])", f"$1 {UNIT}$2")
+    text = F.regexp_replace(text, rf"({NUMBER}[0-9]++(?:[.:/][0-9]++)*+) ?({A_UNIT})", f"$1 {UNIT}$2")
     text = F.regexp_replace(text, A_NAME, f"{NAME}$0")
     return _words(F.regexp_replace(text, AN_OPENING, f"{OPENING}$0"))
 

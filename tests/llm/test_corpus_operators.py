@@ -131,6 +131,12 @@ def test_names_that_open_sentences(spark):
                   "Now. Bob has 7 apples. Eve buys 4 more. Dan eats 1. How many does Zed have?") == [0, 1]
 
 
+def test_units_glued_to_numbers(spark):
+    # made-up question, asked again with other quantities
+    asked = "Mix 12kg of sand with 30ml of oil, then carry it 5km to the mill."
+    assert leaked(spark, asked, "So: mix 9 kg of sand with 45ml of oil, then carry it 1.5KM to the mill.") == [0]
+
+
 def test_licence_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only AND BSD-3-Clause") == [frozenset({"mit"}), frozenset({"gpl", "bsd"})]
     assert licenses.evaluate("(MIT OR Apache-2.0) AND GPL-2.0 WITH Classpath-exception-2.0") == [
