@@ -63,37 +63,32 @@ def template(words: Column, capitals: bool = False) -> Column:
     capitalised words are names too."""
     def bare(word: Column) -> Column:
         first = F.substring(word, 1, 1)
-        return (F.when(first.isin(NUMBER, NAME, UNIT), first)
+        return (F.when(word < NUMBER, word).when(first.isin(NUMBER, NAME, UNIT), first)
                  .when(first == OPENING, F.lit(NAME) if capitals else F.substring(word, 2, 1 << 30)).otherwise(word))
     return F.transform(words, bare)
 
 
 def literal(words: Column) -> Column:
     """``filled`` words without the marks."""
-    return F.transform(words, lambda w: F.when(F.substring(w, 1, 1).isin(*MARKS), F.substring(w, 2, 1 << 30)).otherwise(w))
+    return F.transform(words, lambda w: F.when(w < NUMBER, w).when(F.substring(w, 1, 1).isin(*MARKS), F.substring(w, 2, 1 << 30)).otherwise(w))
 
 
 def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """``texts`` with a row for each word of its text: its position (at), the number of words (n_words), and for the
-    window that starts there its hash in each reading (template, capitals, literal) and the placeholders of the
-    first two (template_marks, capitals_marks); shortN is the hash of N words for each N of ``lengths``. Hashes
-    past the end are null. Positions are exploded and words picked by position, so no window is built as an array."""
+    """``texts`` with a row for each word of its text in each reading: the reading's words, the word's position (at)
+    and the hash of the window that starts there (window); shortN is the hash of N words as they stand for each N of
+    ``lengths``. Hashes past the end are null. Words are picked by position, so no window is built as an array."""
     words = F.col("filled")
-    read = texts.withColumn("filled", filled(F.col("text"))).select(
-        *texts.columns, template(words).alias("_template"), template(words, True).alias("_capitals"), literal(words).alias("_literal"))
-    exploded = read.select("*", F.posexplode("_literal").alias("at", "_"))
+    readings = F.array(*(F.struct(F.lit(reading).alias("reading"), read.alias("words")) for reading, read in (
+        (TEMPLATE, template(words)), (CAPITALS, template(words, True)), (LITERAL, literal(words)))))
+    exploded = (texts.withColumn("filled", filled(F.col("text"))).select(*texts.columns, F.inline(readings))
+                     .select("*", F.posexplode("words").alias("at", "_")))
 
-    def window(words: str, length: int = WINDOW) -> Column:
-        picked = [F.get(words, F.col("at") + i) for i in range(length)]
-        return F.when(F.col("at") + length <= F.size(words), F.xxhash64(*picked))
+    def window(length: int) -> Column:
+        picked = [F.get("words", F.col("at") + i) for i in range(length)]
+        return F.when(F.col("at") + length <= F.size("words"), F.xxhash64("reading", *picked))
 
-    def marks(words: str) -> Column:
-        return sum(F.coalesce(F.get(words, F.col("at") + i).isin(NUMBER, NAME, UNIT), F.lit(False)).cast("int") for i in range(WINDOW))
-
-    return exploded.select(*texts.columns, "at", F.size("_literal").alias("n_words"),
-                           window("_template").alias("template"), marks("_template").alias("template_marks"),
-                           window("_capitals").alias("capitals"), marks("_capitals").alias("capitals_marks"),
-                           window("_literal").alias("literal"), *(window("_literal", n).alias(f"short{n}") for n in lengths))
+    return exploded.select(*texts.columns, "reading", "words", "at", window(WINDOW).alias("window"),
+                           *(F.when(F.col("reading") == LITERAL, window(n)).alias(f"short{n}") for n in lengths))
 
 
 def passages(benchmark: DataFrame) -> DataFrame:
@@ -102,13 +97,11 @@ def passages(benchmark: DataFrame) -> DataFrame:
     window; of passages with equal words, the one with the least id stands for all."""
     once = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     shorter = list(range(1, WINDOW))
-    whole = F.coalesce(*(F.when((F.col("at") == 0) & (F.col("n_words") == n), F.col(f"short{n}")) for n in shorter))
-    plain = {name: F.when(F.col(f"{name}_marks") <= WINDOW - LEAST_PLAIN, F.col(name)) for name in ("template", "capitals")}
-    readings = F.array(*(F.struct(F.lit(reading).alias("reading"), window.alias("window")) for reading, window in (
-        (TEMPLATE, plain["template"]), (CAPITALS, plain["capitals"]), (LITERAL, F.coalesce("literal", whole)))))
-    cut = stored(_windows(once, shorter).select(
-        "item_id", F.col("at").alias("item_at"), F.least("n_words", F.lit(WINDOW)).alias("length"), F.inline(readings))
-        .where("window is not null"), "benchmark-windows")
+    marks = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda w: w.isin(NUMBER, NAME, UNIT)))
+    whole = F.coalesce(*(F.when((F.col("at") == 0) & (F.size("words") == n), F.col(f"short{n}")) for n in shorter))
+    cut = stored(_windows(once, shorter).where((F.col("reading") == LITERAL) | (marks <= WINDOW - LEAST_PLAIN)).select(
+        "item_id", "reading", F.col("at").alias("item_at"), F.least(F.size("words"), F.lit(WINDOW)).alias("length"),
+        F.coalesce("window", whole).alias("window")).where("window is not null"), "benchmark-windows")
     return cut.join(cut.groupBy("item_id", "reading").agg(F.count("*").alias("n_windows")), ["item_id", "reading"])
 
 
@@ -141,10 +134,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), "text")
     known = stored(passages(benchmark), "benchmark-passages")
     lengths = sorted(r["length"] for r in known.where(F.col("length") < WINDOW).select("length").distinct().collect())
-    # A window that is the same in several readings is looked up once.
-    windows = F.array("template", F.when(F.col("capitals") != F.col("template"), F.col("capitals")),
-                      F.when(~F.col("literal").isin(F.col("template"), F.col("capitals")), F.col("literal")), *(f"short{n}" for n in lengths))
-    hits = _windows(docs, lengths).select("key", "at", F.explode(windows).alias("window")).join(small_side(known), "window").select(
+    cut = _windows(docs, lengths)
+    if lengths:
+        cut = cut.select("key", "at", F.explode(F.array("window", *(f"short{n}" for n in lengths))).alias("window"))
+    hits = cut.select("key", "at", "window").join(small_side(known), "window").select(
         "key", "item_id", "reading", "n_windows", "item_at", "at", (F.col("at") - F.col("item_at")).alias("start"))
     # Overlapping stretches, so that windows up to SLACK words apart meet in at least one of them.
     near = hits.withColumn("stretch", F.explode(F.array(F.floor(F.col("start") / (2 * SLACK)) * 2,
