@@ -8,7 +8,10 @@ shunting-yard parser evaluates it to the choices of licences that it allows.
 
 from __future__ import annotations
 
+import operator
 import re
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 
 import ahocorasick
 import pyarrow as pa
@@ -26,13 +29,14 @@ PHRASES = BASE_PHRASES | {
     "cc0": "cc0", "cc by": "cc-by", "cc by sa": "cc-by-sa", "cc by nc": "cc-by-nc", "cc by nd": "cc-by-nd",
     "creative commons attribution": "cc-by", "creative commons attribution noncommercial": "cc-by-nc",
 }
+T = TypeVar("T")
 TAG_WORDS = "spdx license identifier"
 TAG = re.compile(r"spdx-license-identifier\s*:\s*([^\n\r]*)", re.IGNORECASE)
 TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 BINDS = {"or": 1, "and": 2, "with": 3}
 # Licences that ask for no more than notices.
 OPEN = frozenset({"mit", "apache", "bsd", "isc", "unlicense", "bsl", "cc0", "cc-by", "public-domain", "zlib"})
-# Choices kept while an expression is evaluated; one with more is reported by its licences only.
+# Choices kept while an expression is evaluated; more are merged into one that holds all their licences.
 MOST_CHOICES = 256
 
 # All ASCII but digits and letters to blanks, A-Z to a-z; other bytes belong to words.
@@ -51,22 +55,15 @@ def family(identifier: str) -> str:
     return re.sub(r"-(v?\d[\d.]*)(-clause)?$", "", name)
 
 
-def evaluate(expression: str) -> list[frozenset[str]] | None:
-    """The choices an expression allows, each a set of licences that hold together; ``with`` keeps its
-    licence. None if the expression can't be read: trailing prose after a whole expression is ignored."""
-    values: list[list[frozenset[str]]] = []
+def parse(expression: str, licence: Callable[[str], T], either: Callable[[T, T], T], both: Callable[[T, T], T]) -> T | None:
+    """The value of an expression, from that of each licence's label and what ``or`` and ``and`` make of two; ``with`` keeps
+    its licence. None if the expression can't be read: trailing prose after a whole expression is ignored."""
+    values: list[T] = []
     pending: list[str] = []
 
     def apply() -> None:
-        operator, right, left = pending.pop(), values.pop(), values.pop()
-        if operator == "or":
-            values.append(list(dict.fromkeys(left + right)))
-        elif operator == "and":
-            values.append(list(dict.fromkeys(a | b for a in left for b in right)))
-        else:
-            values.append(left)
-        if len(values[-1]) > MOST_CHOICES:
-            values[-1] = [frozenset().union(*values[-1])]
+        word, right, left = pending.pop(), values.pop(), values.pop()
+        values.append(either(left, right) if word == "or" else both(left, right) if word == "and" else left)
 
     operand = True  # whether a licence or an opening bracket comes next
     for token in TOKEN.findall(expression):
@@ -77,7 +74,7 @@ def evaluate(expression: str) -> list[frozenset[str]] | None:
             if token == "(":
                 pending.append(token)
             else:
-                values.append([frozenset({family(token)})])
+                values.append(licence(family(token)))
                 operand = False
         elif word in BINDS:
             while pending and pending[-1] != "(" and BINDS[pending[-1]] >= BINDS[word]:
@@ -97,6 +94,20 @@ def evaluate(expression: str) -> list[frozenset[str]] | None:
     return values[0]
 
 
+def evaluate(expression: str) -> list[frozenset[str]] | None:
+    """The choices an expression allows, each a set of licences that hold together; None if it can't be read."""
+    def distinct(choices: Iterable[frozenset[str]]) -> list[frozenset[str]]:
+        found = list(dict.fromkeys(choices))
+        return found if len(found) <= MOST_CHOICES else [frozenset().union(*found)]
+    return parse(expression, lambda label: [frozenset({label})], lambda a, b: distinct(a + b),
+                 lambda a, b: distinct(x | y for x in a for y in b))
+
+
+def allows_open(expression: str) -> bool | None:
+    """Whether a choice that an expression allows asks for notices only; None if it can't be read."""
+    return parse(expression, OPEN.__contains__, operator.or_, operator.and_)
+
+
 def automaton(phrases: dict[str, str]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase in [*phrases, TAG_WORDS]:
@@ -123,7 +134,7 @@ def scan_text(text: str | None, phrases: dict[str, str], finder: ahocorasick.Aut
         labels.update(*choice)
     # A tag states the licence; a phrase may only mention it, which several phrases make less likely.
     doubt = 0.05 ** len(choices) * 0.4 ** len(labels) * 0.8 ** max(len(starts) - 1, 0)
-    allowed = all(any(one <= OPEN for one in c) for c in choices) if choices else labels <= OPEN
+    allowed = all(allows_open(e) for e, c in read if c) if choices else labels <= OPEN
     return {"n_words": len(words), "n_base": len(starts), "first_word": min(starts, default=None),
             "last_word": max(starts, default=None), "base_labels": ",".join(sorted(base)),
             "labels": ",".join(sorted(labels)), "score": 1 - doubt if labels else 0.0,

@@ -144,6 +144,13 @@ def test_licence_expressions():
     assert licenses.evaluate("MIT OR") is None and licenses.evaluate("(MIT") is None
 
 
+def test_open_choice_among_many():
+    groups = [f"(MIT OR Closed{i}) AND (Apache-2.0 OR Shut{i})" for i in range(9)]
+    finder = licenses.automaton(licenses.PHRASES)
+    for expression, is_open in ((" AND ".join(groups), True), (" AND ".join([*groups, "GPL-2.0"]), False)):
+        assert licenses.scan_text(f"SPDX-License-Identifier: {expression}", licenses.PHRASES, finder)["open"] is is_open
+
+
 def test_licence_places(odd_docs, spark):
     texts = spark.createDataFrame([("The MIT-License mit license. SPDX-License-Identifier: Apache-2.0",), (None,), ("",)], "text string")
     rows = [r.found for r in texts.select(licenses.scan(texts).alias("found")).collect()]
