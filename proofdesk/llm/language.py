@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proofdesk.session import stored
+
 # Bound of the sample that dictionaries are made of: passages per language and characters of each.
 PASSAGES = 400
 PASSAGE_CHARS = 300
@@ -35,15 +37,15 @@ def letters(text: str | None) -> bytes:
 
 
 def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """A dictionary per language from ``labelled`` (text, lang): passages of rows picked by a hash of
-    their text, at most PASSAGES of PASSAGE_CHARS characters each. Rows with a null are left out."""
+    """A dictionary per language from ``labelled`` (text, lang): distinct passages picked by their hash, at most
+    PASSAGES of PASSAGE_CHARS characters each. Rows with a null are left out."""
     rows = labelled.where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count()
-    passage = F.substring("text", 1, PASSAGE_CHARS)
-    pick = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
+    # Copies count once, or a language of many copies would get few passages.
+    passages = stored(rows.select("lang", F.substring("text", 1, PASSAGE_CHARS).alias("passage")).distinct()
+                          .withColumn("pick", F.shiftrightunsigned(F.xxhash64("passage"), 11) / F.lit(float(1 << 53))), "language-passages")
+    sizes = passages.groupBy("lang").count()
     # Twice the passages wanted are drawn, so that the exact choice works on few rows.
-    drawn = (rows.join(F.broadcast(sizes), "lang").where(pick * F.col("count") < 2 * PASSAGES + 20)
-                 .select("lang", passage.alias("passage"), pick.alias("pick")).distinct())
+    drawn = passages.join(F.broadcast(sizes), "lang").where(F.col("pick") * F.col("count") < 2 * PASSAGES + 20)
     first = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "passage"))
     chosen = drawn.withColumn("nth", first).where(F.col("nth") <= PASSAGES).orderBy("lang", "nth").collect()
     found: dict[str, list[bytes]] = {}

@@ -169,6 +169,13 @@ def test_language_by_dictionary(spark):
     assert all(r.lang == r.f.lang and r.f.accepted == (r.lang != "und") for r in df.collect())
 
 
+def test_language_of_many_copies_keeps_its_passages(spark):
+    # made-up texts: one is copied 60,000 times in a language with 30 others
+    others = [f"text{i}" for i in range(30)]
+    rows = spark.range(60_000).selectExpr("'copied' text", "'aa' lang").union(spark.createDataFrame([(t + "x" * i, "aa") for i, t in enumerate(others)], "text string, lang string"))
+    assert len(language.dictionaries(rows)["aa"].split()) == 60
+
+
 def test_marginals_equal_all_labellings():
     draw = np.random.default_rng(0)
     emission, follows = draw.standard_normal((1, 5)), draw.standard_normal((2, 2))
