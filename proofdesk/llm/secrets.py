@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest to tell them from other long tokens.
 
-Every run of 16 or more characters that keys and tokens are made of, with a digit in it, is a candidate.
+Every run of 16 or more characters that keys and tokens are made of, with a digit in it, is a candidate, and
+so is every value that is assigned to a name such as password, whatever its length and characters.
 A random forest judges it by its length, its changes between kinds of characters, how much of it
 dictionary words cover, the path of its document and the words around it, and so removes
 order numbers, identifiers and encoded words from the findings.
@@ -30,15 +31,22 @@ LEAST_CHANCE = 0.5
 NAMES = ("token", "secret", "password", "passwd", "pwd", "api_key", "apikey", "api-key", "access_key", "private_key", "auth",
          "credential", "bearer")
 ASSIGNED = re.compile(rf"(?:{'|'.join(NAMES)})[\"']?\s*(?:=>|[:=])\s*[\"']?$", re.IGNORECASE)
+# A value after a colon or equals sign: in quotes, or up to a blank or closing mark. It is only looked at, so that a
+# value that is an assignment itself is searched too.
+VALUE = re.compile(r"""[:=]>?(?=\s*(?:"([^"\n]+)"|'([^'\n]+)'|((?!=)[^\s"',;)\]}<>]*[^\s"',;)\]}<>.])))""")
 TRIAL_PATHS = re.compile(r"test|example|sample|mock|fixture|doc|spec|demo", re.IGNORECASE)
 FOUND = pa.list_(pa.struct([("start", pa.int64()), ("value", pa.string()), ("before", pa.string()), ("after", pa.string())]))
 
 
 def candidates_in(text: str | None) -> list[dict]:
     text = text or ""
-    return [{"start": m.start(), "value": m[0], "before": text[max(0, m.start() - AROUND):m.start()],
-             "after": text[m.end():m.end() + AROUND]}
-            for m in CANDIDATE.finditer(text) if any("0" <= c <= "9" for c in m[0])]
+    ends = {m.start(): m.end() for m in CANDIDATE.finditer(text) if any("0" <= c <= "9" for c in m[0])}
+    for m in VALUE.finditer(text):
+        start, end = m.span(m.lastindex)
+        if ASSIGNED.search(text[max(0, start - AROUND):start]):
+            ends[start] = end
+    return [{"start": start, "value": text[start:end], "before": text[max(0, start - AROUND):start],
+             "after": text[end:end + AROUND]} for start, end in sorted(ends.items())]
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:

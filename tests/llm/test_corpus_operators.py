@@ -221,6 +221,15 @@ def test_secrets_are_told_from_numbers(spark):
     assert sorted(r.doc_id for r in found) == list(range(60)) and all(len(r.value) == 40 for r in found)
 
 
+def test_assigned_values_of_any_kind_are_secrets(spark):
+    draw = random.Random(8)
+    made_up = ['password = "Summer2024!"', "pwd=correct-horse-battery", "'passwd': 'two words'"]  # made-up passwords
+    rows = [(i, f"{words(draw, 9)} {made_up[i % 3]} {words(draw, 5)} order {draw.randrange(10**17, 10**18)} x", "src") for i in range(60)]
+    found = secrets.secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    values = ["Summer2024!", "correct-horse-battery", "two words"]
+    assert sorted((r.doc_id, r.value) for r in found) == [(i, values[i % 3]) for i in range(60)]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     draw = np.random.default_rng(7)
     centers = draw.standard_normal((12, 16))
