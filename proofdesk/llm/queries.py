@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofdesk.llm import decontamination, language, licenses, mixing, neighbours, pages, secrets, sharding, simhash, toxicity
+from proofdesk.llm import (alignment, decontamination, filter_audit, language, licenses, mixing, neighbours, packing, pages, secrets, sharding,
+                           simhash, toxicity)
 from proofdesk.sources.tables import scan_table
 
 
@@ -73,3 +76,24 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets that documents hold, without order numbers and other long tokens."""
     return secrets.secrets(scan_table(spark, tables_dir, "documents", ["doc_id", "source", "text"]))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A place for every document, cut where it is longer, in sequences of 4096 tokens."""
+    docs = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    cut = packing.pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), length=4096, end=1)
+    return packing.pack(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), length=4096)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove, by language, in each of their 120 orders."""
+    cells = filter_audit.document_cells(scan_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"]),
+                                        scan_table(spark, tables_dir, "labels", ["doc_id", "quality", "toxic"]))
+    return filter_audit.audit(cells, filter_audit.DOCUMENT_FILTERS, ["good", "toxic"])
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer match in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.alignment(scan_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+                               os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
