@@ -21,10 +21,12 @@ import pickle
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import zstandard
@@ -32,13 +34,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proofdesk.llm.arrays import distinct, range_places, range_sums
 from proofdesk.session import stored
 
 # How the byte-level tokenizer cuts a text into words before it looks for tokens.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANK = re.compile(r"(?<=\S) (?=\S)")
 # Characters of the documents that are aligned and counted together.
-CHUNK_CHARS = 1 << 24
+CHUNK_CHARS = 1 << 23
 # A pair of token ids is one number: the first id times this, plus the second.
 PAIR = 1 << 24
 
@@ -50,7 +53,8 @@ class ByteTokens:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.bytes = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
+        self.bytes = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+        self.sizes = pc.binary_length(self.bytes).to_numpy()
 
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         """The tokens of each text with a blank before it."""
@@ -63,8 +67,9 @@ class PieceTokens:
     def __init__(self, path: str):
         self.processor = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(self.processor.get_piece_size())
-        self.bytes = [bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace("▁", " ").encode()
-                      for i, piece in zip(ids, map(self.processor.id_to_piece, ids))]
+        self.bytes = pa.array([bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace("▁", " ").encode()
+                               for i, piece in zip(ids, map(self.processor.id_to_piece, ids))], pa.binary())
+        self.sizes = pc.binary_length(self.bytes).to_numpy()
 
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         return self.processor.encode(list(texts), num_threads=1)
@@ -75,12 +80,15 @@ def tokenizers(bytes_path: str, pieces_path: str) -> tuple[ByteTokens, PieceToke
     return ByteTokens(bytes_path), PieceTokens(pieces_path)
 
 
-def _tokens(encoded: list[list[int]], table: list[bytes]) -> pd.DataFrame:
-    """Tokens (text, id, start, end) of all texts, each text's bytes behind those of the texts before."""
-    ids = np.concatenate([np.array(e, dtype=np.int64) for e in encoded] or [np.zeros(0, dtype=np.int64)])
-    ends = np.cumsum(np.array([len(b) for b in table])[ids])
-    return pd.DataFrame({"text": np.repeat(np.arange(len(encoded)), [len(e) for e in encoded]), "id": ids,
-                         "start": np.append(0, ends[:-1])[:len(ids)], "end": ends})
+def _joined(texts: pa.Array, cuts: np.ndarray, separator: str) -> pa.Array:
+    """The texts between neighbouring ``cuts``, each lot joined to one."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), texts), pa.scalar(separator, texts.type))
+
+
+def _tokens(encoded: list[list[int]]) -> pd.DataFrame:
+    """The tokens (text, id) of all texts in order."""
+    return pd.DataFrame({"text": np.repeat(np.arange(len(encoded)), [len(e) for e in encoded]),
+                         "id": np.fromiter(chain.from_iterable(encoded), dtype=np.int64)})
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -99,29 +107,27 @@ def align(texts: Sequence[str], a_side: ByteTokens, b_side: PieceTokens) -> tupl
 
     A text whose tokens on either side don't spell it out, with a blank before it, has none.
     """
-    encoded = [a_side.encode(texts), b_side.encode(texts)]
-    right = np.array([text != "" and all(b"".join(map(side.bytes.__getitem__, ids)) == f" {text}".encode()
-                                         for side, ids in zip((a_side, b_side), own))
-                      for text, *own in zip(texts, *encoded)], dtype=bool)
-    a, b = (_tokens([e if ok else [] for e, ok in zip(own, right)], side.bytes)
-            for own, side in zip(encoded, (a_side, b_side)))
+    a, b = (_tokens(side.encode(texts)) for side in (a_side, b_side))
+    written = pa.array([f" {text}".encode() for text in texts], pa.binary())
+    right = np.array([text != "" for text in texts], dtype=bool)
+    for tokens, side in ((a, a_side), (b, b_side)):
+        spelled_out = _joined(side.bytes.take(pa.array(tokens["id"])), np.searchsorted(tokens["text"], range(len(texts) + 1)), "")
+        right &= pc.equal(spelled_out, written).to_numpy(zero_copy_only=False)
+    # Texts lie one behind the other, so both sides count bytes alike.
+    a, b = (tokens[right[tokens["text"]]] for tokens in (a, b))
+    a, b = (tokens.assign(end=side.sizes[tokens["id"]].cumsum(), start=lambda t: t["end"] - side.sizes[t["id"]])
+            for tokens, side in ((a, a_side), (b, b_side)))
     shared = overlaps(a, b)
     closing = np.unique(shared["a_end"][shared["a_end"] == shared["b_end"]])
     return (*(side.assign(group=np.searchsorted(closing, side["end"])) for side in (a, b)), right)
 
 
-def spelled(a: pd.DataFrame, b: pd.DataFrame, count: int) -> list[str]:
+def spelled(a: pd.DataFrame, b: pd.DataFrame, count: int) -> pa.Array:
     """The groups of each of ``count`` texts: ids joined by commas, sides by a bar, groups by semicolons."""
-    groups = np.arange(int(a["group"].max()) + 1 if len(a) else 0)
-    sides = []
-    for side in (a, b):
-        ids = list(map(str, side["id"].tolist()))
-        cuts = np.searchsorted(side["group"], np.append(groups, len(groups))).tolist()
-        sides.append([",".join(ids[start:end]) for start, end in zip(cuts[:-1], cuts[1:])])
-    pairs = [f"{own}|{other}" for own, other in zip(*sides)]
-    texts = a["text"].to_numpy()[np.searchsorted(a["group"], groups)]
-    cuts = np.searchsorted(texts, np.arange(count + 1)).tolist()
-    return [";".join(pairs[start:end]) for start, end in zip(cuts[:-1], cuts[1:])]
+    groups, first = np.unique(a["group"], return_index=True)
+    sides = [_joined(pa.array(side["id"]).cast(pa.string()), np.append(np.searchsorted(side["group"], groups), len(side)), ",")
+             for side in (a, b)]
+    return _joined(pc.binary_join_element_wise(*sides, "|"), np.searchsorted(a["text"].to_numpy()[first], range(count + 1)), ";")
 
 
 def links(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -137,36 +143,34 @@ def links(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
                          "times": own_times[left] * other_times[right]})
 
 
-def _range_sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Sums of the stretches of ``values`` between neighbouring ``cuts``."""
-    return np.diff(np.append(0, np.cumsum(values))[cuts])
-
-
 def _aligned_chunk(chunk: int, docs: list[tuple[int | None, str | None]], sides: tuple[ByteTokens, PieceTokens]) -> dict:
     """One row for a chunk of documents: their figures, the pairs that they hold, and how to add up counts of pairs."""
     known: dict[str, int] = {}
-    parts = [np.array([known.setdefault(s, len(known)) for s in BLANK.split(text)] if text else [], dtype=np.int32)
-             for _, text in docs]
+    number = known.setdefault
+    parts = [[number(s, len(known)) for s in BLANK.split(text)] if text else [] for _, text in docs]
     a, b, right = align(list(known), *sides)
-    groups, linked = spelled(a, b, len(known)), links(a, b)
+    linked = links(a, b)
     pairs, place = np.unique(linked["pair"], return_inverse=True)
     cuts = np.searchsorted(linked["text"], np.arange(len(known) + 1))
-    sizes = np.stack([np.bincount(a["text"], minlength=len(known)), np.bincount(b["text"], minlength=len(known)),
-                      np.bincount(a["text"].to_numpy()[np.unique(a["group"], return_index=True)[1]], minlength=len(known)),
-                      _range_sums(linked["times"].to_numpy(), cuts)], axis=1)
-    holding = np.zeros(len(pairs), dtype=np.int64)
-    rows = []
-    for i, (doc_id, _) in enumerate(docs):
-        if not right[parts[i]].all():
-            parts[i] = parts[i][:0]
-        own = np.unique(parts[i])
-        held = [place[start:end] for start, end in zip(cuts[own].tolist(), cuts[own + 1].tolist())]
-        if held:
-            holding[np.unique(np.concatenate(held))] += 1
-        text = ";".join(map(groups.__getitem__, parts[i].tolist()))
-        rows.append((doc_id, *sizes[parts[i]].sum(axis=0).tolist(), hashlib.sha256(text.encode()).hexdigest() if text else ""))
-    recipe = (np.concatenate(parts), np.cumsum([0, *map(len, parts)]), place.astype(np.int32), linked["times"].to_numpy(np.int32), cuts)
-    return {"chunk": chunk, "docs": [dict(zip(DOC_FIELDS, row)) for row in rows], "pairs": pairs, "holding": holding,
+    # A document with a stretch that isn't spelled out has no tokens.
+    doc = np.repeat(np.arange(len(docs)), [len(p) for p in parts])
+    parts = np.fromiter(chain.from_iterable(parts), dtype=np.int64, count=len(doc))
+    whole = ~np.isin(doc, doc[~right[parts]])
+    doc, parts = doc[whole], parts[whole]
+    doc_cuts = np.searchsorted(doc, np.arange(len(docs) + 1))
+    groups = a["text"].to_numpy()[np.unique(a["group"], return_index=True)[1]]
+    sizes = [np.bincount(texts, minlength=len(known)) for texts in (a["text"], b["text"], groups)]
+    sizes.append(range_sums(linked["times"].to_numpy(), cuts))
+    written = _joined(spelled(a, b, len(known)).take(pa.array(parts)), doc_cuts, ";")
+    digests = [hashlib.sha256(text.as_buffer()).hexdigest() if text.as_py() else "" for text in written]
+    # Each pair once per document: first the distinct stretches of documents, then the pairs of these.
+    doc_of, part_of = np.divmod(distinct(doc * len(known) + parts), max(len(known), 1))
+    size = np.diff(cuts)[part_of]
+    held = distinct(np.repeat(doc_of, size) * len(pairs) + place[range_places(cuts[part_of], size)])
+    recipe = (parts.astype(np.int32), doc_cuts, place.astype(np.int32), linked["times"].to_numpy(np.int32), cuts)
+    rows = zip((doc_id for doc_id, _ in docs), *(range_sums(s[parts], doc_cuts).tolist() for s in sizes), digests)
+    return {"chunk": chunk, "docs": [dict(zip(DOC_FIELDS, row)) for row in rows], "pairs": pairs,
+            "holding": np.bincount(held % max(len(pairs), 1), minlength=len(pairs)),
             "recipe": zstandard.compress(pickle.dumps(recipe))}
 
 
@@ -182,7 +186,7 @@ def _summed(chunk: pa.Table, counts: pa.Table) -> pa.Table:
     count[at], best[at] = counts["count"].to_numpy(), counts["best"].to_numpy()
     docs = pa.Table.from_struct_array(chunk["docs"].combine_chunks().flatten())
     for name, value in (("n_best", best), ("count_sum", count)):
-        docs = docs.append_column(name, pa.array(_range_sums(_range_sums(value[place] * times, cuts)[words], word_cuts)))
+        docs = docs.append_column(name, pa.array(range_sums(range_sums(value[place] * times, cuts)[words], word_cuts)))
     return docs
 
 

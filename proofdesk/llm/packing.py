@@ -9,6 +9,7 @@ length, wherever they are.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from proofdesk.llm.arrays import range_places
 from proofdesk.session import small_side, stored
 
 # Words whose tokens a worker remembers.
@@ -26,33 +28,34 @@ KNOWN_WORDS = 500_000
 
 
 class WordTokens:
-    """The tokens of texts under a tokenizer that drops white space and so treats each word by itself. Most words of a
-    corpus are repeats, so each is tokenized once and remembered."""
+    """The tokens of texts under a tokenizer that drops white space and marks the ends of words. It treats each word by
+    itself, and most words of a corpus are repeats, so each is tokenized once and remembered."""
 
     def __init__(self, path: str):
+        with open(path) as file:
+            suffix = json.load(file)["model"]["end_of_word_suffix"]
         self.tokenizer = Tokenizer.from_file(path)
-        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.between = special[0] if special else None
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4") for e in found]
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Tokenize new words, many in one text with a special token between them."""
-        if self.between:
-            number, mark = self.between
-            plain = [w for w in words if mark not in w]
-            for start in range(0, len(plain), 1000):
-                some = plain[start:start + 1000]
-                ids = self._encoded([f" {mark} ".join(some)])[0]
-                ends = np.append(np.flatnonzero(ids == number), len(ids))
-                for word, first, end in zip(some, np.append(0, ends[:-1] + 1), ends):
-                    self.known[word] = ids[first:end].tobytes()
-            words = [w for w in words if mark in w]
-        for word, ids in zip(words, self._encoded(words)):
-            self.known[word] = ids.tobytes()
+        """Tokenize new words. Those of letters alone have one end each, so many fit in one text, which is faster."""
+        plain, apart = [], []
+        for word in words:
+            (plain if word.lower().isalpha() else apart).append(word)
+        for start in range(0, len(plain), 1000):
+            some = plain[start:start + 1000]
+            ids = self._encoded([" ".join(some)])[0]
+            ends = [0, *(4 * (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1)).tolist()]
+            if len(ends) == len(some) + 1:
+                self.known.update(zip(some, (ids[first:end] for first, end in zip(ends, ends[1:]))))
+            else:
+                apart += some
+        self.known.update(zip(apart, self._encoded(apart)))
 
     def of_words(self, words: list[str]) -> list[bytes]:
         """The token ids of each word, as little-endian unsigned numbers of 32 bits."""
@@ -82,9 +85,7 @@ def token_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     codes, bounds = coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
     for first, end in zip(bounds[:-1], bounds[1:]):
         own = codes[first:end]
-        size = sizes[own]
-        # Places of all words' tokens: each word's first place, and the steps from there.
-        yield flat[np.repeat(firsts[own] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        yield flat[range_places(firsts[own], sizes[own])]
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1) -> DataFrame:

@@ -81,7 +81,7 @@ def aligned_by_hand(texts):
     """Per text its figures, from whole texts and a walk over both sides' bytes."""
     a_side, b_side = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")), sentencepiece.SentencePieceProcessor(model_file=PIECES)
     a_side.encode_special_tokens = True
-    table, found, counts = alignment.ByteTokens(BYTES).bytes, [], Counter()
+    table, found, counts = alignment.ByteTokens(BYTES).sizes, [], Counter()
     for text in texts:
         a, b = (a_side.encode(f" {text}", add_special_tokens=False).ids, b_side.encode(text)) if text else ([], [])
         b_bytes = [bytes([int(b_side.id_to_piece(i)[3:5], 16)]) if b_side.is_byte(i) else b_side.id_to_piece(i).replace("▁", " ").encode() for i in b]
@@ -90,7 +90,7 @@ def aligned_by_hand(texts):
             rest = list(zip(b, b_bytes))
             for i in a:
                 own.append(i)
-                x += len(table[i])
+                x += table[i]
                 while y < x:
                     j, spelled = rest.pop(0)
                     other.append(j)
