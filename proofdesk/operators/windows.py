@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proofdesk.session import small_side, stored
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per distinct ``keys`` (NULL keys forming one group): the first by ``order``."""
@@ -36,7 +38,28 @@ def full_row_order(columns: Sequence[str]) -> list[Column]:
 def rank_by(df: DataFrame, metric: str, name: str) -> DataFrame:
     """Global rank by ``metric`` ascending with NULLs first; ties share a rank and leave gaps.
 
-    A global rank needs one ordered pass over all rows; use it on per-person results, not facts.
+    A global rank needs one ordered pass over all rows; use it on per-person results, not facts, or see
+    ``rank_at_scale``.
     """
     w = Window.orderBy(F.col(metric).asc_nulls_first())
     return df.withColumn(name, F.rank().over(w).cast("bigint"))
+
+
+def rank_at_scale(df: DataFrame, metrics: dict[str, str]) -> DataFrame:
+    """Global ranks over any number of rows: per metric, 1 + the rows with a greater value; NULL ranks last.
+
+    ``metrics`` maps columns to the names of their ranks. Rows are counted per value first. The values are then dealt to
+    ranges, so that running counts need only each range's rows and the sums of the ranges above it.
+    """
+    for metric, name in metrics.items():
+        values = df.groupBy(F.col(metric).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+        # Written once, because a second pass could cut the ranges elsewhere.
+        ranged = stored(values.repartitionByRange(F.col("_value").desc()).withColumn("_range", F.spark_partition_id()), "rank-values")
+        above = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        sums = ranged.groupBy("_range").agg(F.sum("_rows").alias("_sum")).select(
+            "_range", F.coalesce(F.sum("_sum").over(above), F.lit(0)).alias("_above"))
+        within = Window.partitionBy("_range").orderBy(F.col("_value").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = stored(ranged.withColumn("_before", F.coalesce(F.sum("_rows").over(within), F.lit(0))).join(sums, "_range").select(
+            "_value", (F.col("_above") + F.col("_before") + 1).alias(name)), "rank-places")
+        df = df.join(small_side(ranks), F.col(metric).eqNullSafe(F.col("_value"))).drop("_value")
+    return df

@@ -20,8 +20,7 @@ def nightly_run(spark: SparkSession, manifest: DataFrame, landed_files: DataFram
     audit = imports.import_files(spark, manifest, landed_files, lines, catalog, run_dir)
     catalog.save("import_notice", imports.run_summary(audit, manifest, to_datetime(as_of).date()))
     jobs, config = catalog.table("staged_jobs"), catalog.table("survey_config")
-    pricing.append_new_jobs(spark, jobs, config, catalog.table("match_overrides"), catalog, "job_ledger", as_of,
-                            run_dir, LEDGER_LOOKBACK_DAYS)
+    pricing.append_new_jobs(jobs, config, catalog.table("match_overrides"), catalog, "job_ledger", as_of, LEDGER_LOOKBACK_DAYS)
     catalog.save("scorecard", scorecard.reviewer_scorecard(
         catalog.table("reviewers"), catalog.table("timecards"), jobs, config, as_of, QA_SURVEY_ID))
     return catalog.table("scorecard")

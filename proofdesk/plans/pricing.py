@@ -8,6 +8,8 @@ broadcast join for the fees of the chosen pricing row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from proofdesk.operators import matching
 from proofdesk.operators.windows import first_per_key, full_row_order
 from proofdesk.session import small_side
 from proofdesk.settings import LEDGER_COLUMNS, LEDGER_LOOKBACK_DAYS, LEDGER_TEXT_WIDTHS, STAGED_COLUMNS
+from proofdesk.sinks.catalog import TableCatalog
 
 
 def match_pricing(jobs: DataFrame, config: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -46,8 +49,9 @@ def recent_ledger_ids(ledger: DataFrame, as_of, days: int | None = LEDGER_LOOKBA
     return rows.select("job_id")
 
 
-def to_ledger_rows(chosen: DataFrame, config: DataFrame) -> DataFrame:
-    """Ledger rows from de-duplicated priced jobs: fees of the chosen pricing row, clipped text."""
+def to_ledger_rows(chosen: DataFrame, config: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Ledger rows from de-duplicated priced jobs: fees of the chosen pricing row, clipped text; ``keep`` names further
+    columns to carry along."""
     fees = small_side(config.select(
         F.col("spm_id").alias("_spm"), "approved_fee", "max_fee",
         F.col("reimbursement").alias("approved_reimbursement"), F.col("fee").alias("client_fee")))
@@ -58,7 +62,7 @@ def to_ledger_rows(chosen: DataFrame, config: DataFrame) -> DataFrame:
             cols.append(clip_text(F.col(c), LEDGER_TEXT_WIDTHS[c]).alias(c))
         else:
             cols.append(F.col(c))
-    return joined.select(*cols)
+    return joined.select(*cols, *keep)
 
 
 def new_jobs(jobs: DataFrame, config: DataFrame, overrides: DataFrame, ledger: DataFrame,
@@ -183,23 +187,17 @@ def reappend_candidates(jobs: DataFrame, ledger: DataFrame, as_of,
 
 # ---------------------------------------------------------------- appending to the ledger
 
-def append_new_jobs(spark, jobs: DataFrame, config: DataFrame, overrides: DataFrame,
-                    catalog, ledger_table: str, as_of, staging_dir: str,
-                    days: int | None = LEDGER_LOOKBACK_DAYS) -> tuple[DataFrame, int]:
-    """Append ``new_jobs`` to the ledger table in one write; returns (appended rows, count).
+def append_new_jobs(jobs: DataFrame, config: DataFrame, overrides: DataFrame, catalog: TableCatalog, ledger_table: str,
+                    as_of, days: int | None = LEDGER_LOOKBACK_DAYS) -> tuple[DataFrame, int]:
+    """Append ``new_jobs`` to the ledger table as one unit; returns (appended rows, count).
 
-    The rows are computed against the ledger as it is before the run and written to a staging
-    folder first, so the append neither sees its own rows nor recomputes after the write. The
-    append itself is a single committed write job: if it fails, no file of it becomes visible
-    and the ledger keeps exactly its earlier rows.
+    The ledger is kept in batches. The new rows are computed against the ledger as it is before the run and written to a
+    folder of their own; one change of metadata then makes them part of the ledger. A run that ends before that change,
+    however abruptly, leaves the ledger with exactly its earlier rows, and the next run starts anew: what the ended one
+    wrote is never read. One run at a time may append.
     """
-    import uuid
-
-    ledger_rows = catalog.table(ledger_table)
-    rows = new_jobs(jobs, config, overrides, ledger_rows, as_of, days)
-    path = f"{staging_dir.rstrip('/')}/append-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    staged = spark.read.parquet(path).select(*LEDGER_COLUMNS)
-    count = staged.count()
-    catalog.append(ledger_table, staged)
-    return staged, count
+    rows = new_jobs(jobs, config, overrides, catalog.table(ledger_table), as_of, days)
+    batch = catalog.write_batch(ledger_table, rows)
+    catalog.publish_batch(ledger_table, batch)
+    appended = catalog.batch(ledger_table, batch).select(*LEDGER_COLUMNS)
+    return appended, appended.count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from proofdesk.functions.scalar import is_finished
 from proofdesk.functions.text import normalized, phone_key, zip_class
 from proofdesk.operators import graph, intervals
 from proofdesk.operators.quantiles import exact_quantiles
+from proofdesk.operators.windows import rank_at_scale
 from proofdesk.plans.scorecard import card_minutes, last_card_per_job, proofers, qa_errors
-from proofdesk.session import small_side
+from proofdesk.session import small_side, stored
 from proofdesk.settings import (
     FINISHED_STATUSES, HOLD_STATUS, LEDGER_TEXT_WIDTHS, QA_SURVEY_ID, SESSION_GAP_MINUTES, SHIFT_HOURS,
 )
@@ -340,3 +343,16 @@ def import_file_history(log: DataFrame, manifest: DataFrame) -> DataFrame:
     return (days.join(small_side(manifest.select("entry_id", "name")), "entry_id", "left")
                 .select("entry_id", "day", "name", "files", "bytes", "loaded_files", "reloaded_files",
                         "unloaded_files", "attempts", "rows_imported", "no_file"))
+
+
+def shopper_ranking(jobs: DataFrame, before: date, qa_survey_id: int) -> DataFrame:
+    """Shoppers ranked by finished jobs and by the share of their due jobs that are finished, most reliable first.
+
+    ``jobs`` has one row per job. Jobs due on ``before`` or later may still be running and don't count, nor do rows of the
+    QA survey. Equal values share a rank and leave gaps behind it.
+    """
+    due = jobs.where(F.col("job_id").isNotNull() & F.col("shopper_id").isNotNull() & (F.col("due_date") < F.lit(before))
+                     & ~F.col("survey_id").eqNullSafe(F.lit(qa_survey_id)))
+    counted = due.groupBy("shopper_id").agg(F.count(F.lit(1)).alias("jobs"), F.count_if(is_finished(F.col("job_status"))).alias("finished"))
+    shared = stored(counted.withColumn("finished_share", F.col("finished") / F.col("jobs")), "shoppers")
+    return rank_at_scale(shared, {"finished": "finished_rank", "finished_share": "share_rank"})

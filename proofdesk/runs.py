@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofdesk.operators import matching
-from proofdesk.plans import imports, ledger, models, nightly, pricing, reports, scorecard
+from proofdesk.plans import backfill, imports, ledger, models, nightly, pricing, reports, scorecard
 from proofdesk.session import new_run_dir
-from proofdesk.settings import LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID
+from proofdesk.settings import LEDGER_COLUMNS, LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID
 from proofdesk.sinks import files
-from proofdesk.sinks.catalog import TableCatalog
+from proofdesk.sinks.catalog import BATCH, FIRST_BATCH, TableCatalog
 from proofdesk.sources import delimited, manifest
 from proofdesk.sources.tables import TABLE_NAMES, Tables, table_path
 from proofdesk.streaming import jobs as stream_jobs
@@ -176,6 +176,10 @@ def overdue_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.overdue_jobs(Tables(spark, tables_dir).staged_jobs, RUN_DATE)
 
 
+def shopper_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.shopper_ranking(dedup_priced_jobs(spark, tables_dir), RUN_DATE, QA_SURVEY_ID)
+
+
 def pay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pay_outliers(dedup_priced_jobs(spark, tables_dir))
 
@@ -375,8 +379,8 @@ def load_staged_jobs_from_workbooks(spark: SparkSession, tables_dir: str) -> Dat
 
 def nightly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, run_dir, catalog = _workspace(spark, tables_dir, "nightly")
-    for name in ("match_overrides", "job_ledger"):
-        catalog.save(name, getattr(t, name))
+    catalog.save("match_overrides", t.match_overrides)
+    catalog.save_in_batches("job_ledger", t.job_ledger)
     return nightly.nightly_run(spark, t.import_manifest, t.landed_files, t.landed_lines, catalog, run_dir, RUN_AS_OF)
 
 
@@ -400,29 +404,40 @@ def import_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- ledger writes
 
-def _ledger_workspace(spark: SparkSession, tables_dir: str, label: str):
+def _ledger_workspace(spark: SparkSession, tables_dir: str, label: str) -> tuple[TableCatalog, tuple]:
+    """A catalog with a copy of the ledger, and the arguments of an append to it."""
     t = Tables(spark, tables_dir)
-    run_dir = new_run_dir(spark, label)
-    catalog = TableCatalog.create(spark, run_dir)
-    catalog.save("job_ledger", t.job_ledger)
-    return t, run_dir, catalog
+    catalog = TableCatalog.create(spark, new_run_dir(spark, label))
+    catalog.save_in_batches("job_ledger", t.job_ledger)
+    return catalog, (t.staged_jobs, t.survey_config, t.match_overrides, catalog, "job_ledger", RUN_AS_OF, LEDGER_LOOKBACK_DAYS)
 
 
 def append_new_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, run_dir, catalog = _ledger_workspace(spark, tables_dir, "append")
-    rows, _ = pricing.append_new_jobs(spark, t.staged_jobs, t.survey_config, t.match_overrides,
-                                      catalog, "job_ledger", RUN_AS_OF, run_dir,
-                                      LEDGER_LOOKBACK_DAYS)
-    return rows
+    _, args = _ledger_workspace(spark, tables_dir, "append")
+    return pricing.append_new_jobs(*args)[0]
 
 
 def append_new_jobs_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t, run_dir, catalog = _ledger_workspace(spark, tables_dir, "rerun")
-    args = (spark, t.staged_jobs, t.survey_config, t.match_overrides, catalog, "job_ledger",
-            RUN_AS_OF, run_dir, LEDGER_LOOKBACK_DAYS)
+    _, args = _ledger_workspace(spark, tables_dir, "rerun")
     pricing.append_new_jobs(*args)
-    second, _ = pricing.append_new_jobs(*args)
-    return second
+    return pricing.append_new_jobs(*args)[0]
+
+
+def append_new_jobs_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after a run that ended once its rows were written, and a second one that went through."""
+    catalog, args = _ledger_workspace(spark, tables_dir, "append-stop")
+    catalog.write_batch("job_ledger", new_jobs(spark, tables_dir))
+    pricing.append_new_jobs(*args)
+    ledger_rows = spark.table(catalog.qualified("job_ledger"))
+    return ledger_rows.select((F.col(BATCH) != FIRST_BATCH).alias("appended"), *LEDGER_COLUMNS)
+
+
+def ledger_backfill_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger rebuilt from the export history, written as a table."""
+    t = Tables(spark, tables_dir)
+    catalog = TableCatalog.create(spark, new_run_dir(spark, "backfill"))
+    catalog.save("job_ledger", backfill.backfill_by_day(t.staged_jobs, t.survey_config, t.match_overrides))
+    return catalog.table("job_ledger")
 
 
 def ledger_upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ undoing the entry points the table back at the old one, which nothing has modifi
 without hooks append in place, which the output committer makes all-or-nothing per write; their
 file listing is recorded first so a run stopped mid-write can be rebuilt from exactly the files
 that were there before.
+
+Tables that only ever grow, such as the job ledger, are kept in batches instead: each append is a partition with
+a folder of its own, which one change of the table's metadata makes part of the table. Until then no reader sees it, and a
+run that ends before leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -20,6 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# The partition column of tables kept in batches, and its value for the rows that a table starts with.
+BATCH = "append_batch"
+FIRST_BATCH = "first"
+
+
 class TableCatalog:
     """The managed tables of one database whose folders live under ``root``."""
 
@@ -42,12 +51,49 @@ class TableCatalog:
         return self.spark.catalog.tableExists(name, self.database)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        """The rows of a table, without the column that tells its batches."""
+        return self.spark.table(self.qualified(name)).drop(BATCH)
 
     def save(self, name: str, df: DataFrame) -> None:
         """Create (or replace) a managed table holding ``df``."""
         df.write.format("parquet").mode("overwrite").saveAsTable(self.qualified(name))
 
+    def save_in_batches(self, name: str, df: DataFrame) -> None:
+        """Create a managed table holding ``df`` that grows a batch at a time."""
+        (df.withColumn(BATCH, F.lit(FIRST_BATCH)).write.format("parquet").partitionBy(BATCH)
+           .saveAsTable(self.qualified(name)))
+
+    def write_batch(self, name: str, df: DataFrame) -> str:
+        """Write rows for a table kept in batches to a folder of their own, not yet part of it; returns the batch.
+
+        Columns go by name. Those that ``df`` lacks get the default that the table declares for them, else NULL.
+        """
+        unknown = set(df.columns) - set(self.table(name).columns)
+        if unknown:
+            raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
+        batch = uuid.uuid4().hex
+        written = self.qualified(f"{name}_{batch}")
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        self.spark.sql(f"CREATE TABLE {written} LIKE {self.qualified(name)} USING parquet LOCATION '{self._batch_root(name, batch)}'")
+        try:
+            self.spark.sql(f"INSERT INTO {written} PARTITION ({BATCH} = '{batch}') ({columns}) SELECT {columns} FROM {{rows}}",
+                           rows=df)
+        finally:
+            self.spark.sql(f"DROP TABLE {written}")  # the files stay
+        return batch
+
+    def publish_batch(self, name: str, batch: str) -> None:
+        """Make a written batch part of its table, by one change of metadata."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD PARTITION ({BATCH} = '{batch}') "
+                       f"LOCATION '{self._batch_root(name, batch)}/{BATCH}={batch}'")
+
+    def batch(self, name: str, batch: str) -> DataFrame:
+        """The rows that a published batch added to its table."""
+        return self.spark.table(self.qualified(name)).where(F.col(BATCH) == batch).drop(BATCH)
+
+    def _batch_root(self, name: str, batch: str) -> str:
+        return f"{self.root}/batches/{name}/{batch}"
+
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         for r in rows:
@@ -102,6 +148,16 @@ class TableCatalog:
         df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                     for f in target.fields]).write.insertInto(self.qualified(name))
 
+    def may_change(self, statement: str | None, name: str) -> bool:
+        """Whether a SQL statement can change the rows of a table, by Spark's parse of it.
+
+        Only statements that do nothing but insert into other tables are known not to.
+        """
+        if statement is None or not statement.strip():
+            return False
+        inserted = _insert_targets(self.spark._jsparkSession.sessionState().sqlParser().parsePlan(statement))
+        return inserted is None or name.lower() in inserted
+
     @contextmanager
     def current(self) -> Iterator[None]:
         """Run SQL with this database as the current one, so plain table names resolve here."""
@@ -129,3 +185,15 @@ class TableCatalog:
         new = self.new_version_path(name)
         df.write.format("parquet").save(new)
         self.point_at(name, new)
+
+
+def _insert_targets(plan) -> set[str] | None:
+    """Names of the tables that a parsed statement inserts into; None if it does anything else."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "InsertIntoStatement":
+        return {plan.table().multipartIdentifier().last().lower()}
+    if kind not in ("UnresolvedWith", "Union"):
+        return None
+    children = plan.children()
+    found = [_insert_targets(children.apply(i)) for i in range(children.size())]
+    return None if None in found else set().union(*found)

@@ -47,10 +47,16 @@ def is_workbook(file_type):
 
 
 def matched_lines(matches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows of the non-empty matched files, tagged with their entry and target table."""
-    files = (matches.where(F.col("size_bytes") > 0)
-                    .select("entry_id", "target_table", F.col("file_name").alias("_f")))
-    return lines.join(small_side(files), F.col("file_name") == F.col("_f")).drop("_f")
+    """Rows of the non-empty matched files, tagged with their entry and target table.
+
+    Lines that tell their file's folder match by folder and name, others by name alone.
+    """
+    files = small_side(matches.where(F.col("size_bytes") > 0)
+                              .select("entry_id", "target_table", F.col("file_name").alias("_f"), F.col("file_path").alias("_folder")))
+    same = F.col("file_name") == F.col("_f")
+    if "folder" in lines.columns:
+        same &= F.col("folder") == F.col("_folder")
+    return lines.join(files, same).drop("_f", "_folder")
 
 
 def load_counts(matches: DataFrame, lines: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from proofdesk import runs
 from proofdesk.plans import imports
 from proofdesk.session import new_run_dir
 from proofdesk.sinks.catalog import TableCatalog
-from proofdesk.sources import workbooks
+from proofdesk.sources import landing, workbooks
+from proofdesk.sources import manifest as manifest_source
 from proofdesk.sources.delimited import parse_fields, type_records
 from proofdesk.sources.tables import Tables
 
@@ -197,3 +198,76 @@ def test_nightly_run_scores_the_imported_tables(spark, small):
     card = runs.nightly_run(spark, small)
     staff = runs.load_with_hooks(spark, small).where("is_proofer").select("mgr_id")
     assert sorted(r.mgr_id for r in card.collect()) == sorted(r.mgr_id for r in staff.collect())
+
+
+def test_folder_import_equals_that_of_its_lines(spark, tmp_path):
+    # made-up files: CR LF and LF ends, blanks, quoted commas, other letters, no last line end, a blank and a % in names
+    texts = {"/in/a/people_1 %.csv": "id,name\r\n" + "".join(f'{i}," Zoë, {i} "\r\n' for i in range(400)),
+             "/in/a/people_2.csv": "id,name\n" + "".join(f"{i},x\n" for i in range(300)) + "bad,x\n7,y",
+             "/in/a/people_3.csv": "", "/in/b/people_2.csv": "id,name\r\n5,other folder", "/in/b/in/b/people_9.csv": "id\n6"}
+    for name, text in texts.items():
+        (tmp_path / name[1:]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name[1:]).write_text(text, newline="")
+    manifest = spark.createDataFrame([(i, "p", folder, "people_*.csv", "csv", "people", None, None, False)
+                                      for i, folder in enumerate(("/in/a/", "/in/b/", "/in/c/"), 1)], MANIFEST)
+    landed = landing.landed_files(spark, str(tmp_path))
+    for f in landed.collect():
+        at = tmp_path / f"{f.folder}{f.file_name}"[1:]
+        assert f.size_bytes == at.stat().st_size and (f.size_bytes == 0 or abs(f.landed_ts.timestamp() - at.stat().st_mtime) < 86_400)
+    assert "content" not in landed._jdf.queryExecution().sparkPlan().toString()
+    run_dir = new_run_dir(spark, "test-folder")
+    catalog = TableCatalog.create(spark, run_dir)
+    catalog.save("people", spark.createDataFrame([], "id long, name string"))
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"}  # many ranges a file
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        audit = imports.import_folder(spark, manifest, str(tmp_path), catalog, run_dir).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.entry_id, r.file_name or "", r.status, r.rows_imported, r.bad_record) for r in audit) == [
+        (1, "people_1 %.csv", "loaded", 400, None), (1, "people_2.csv", "failed", 0, 302), (1, "people_3.csv", "empty", 0, None),
+        (2, "people_2.csv", "loaded", 1, None), (3, "", "missing", 0, None)]
+    assert sorted(map(tuple, catalog.table("people").collect())) == sorted([(i, f" Zoë, {i} ") for i in range(400)] + [(5, "other folder")])
+
+
+def test_hooks_that_only_write_elsewhere_copy_nothing(spark, monkeypatch):
+    catalog = TableCatalog.create(spark, new_run_dir(spark, "test-hook-targets"))
+    changes = {"INSERT INTO log SELECT count(*) FROM people": False, "WITH n AS (SELECT 1) INSERT INTO log SELECT * FROM n": False,
+               "INSERT INTO People SELECT * FROM log": True, "INSERT OVERWRITE `people` SELECT 1": True, "TRUNCATE TABLE people": True,
+               "WITH n AS (SELECT 1 AS id) DELETE FROM people WHERE id IN (SELECT id FROM n)": True, "DROP TABLE log": True, " ": False, None: False}
+    assert {sql: catalog.may_change(sql, "people") for sql in changes} == changes
+
+    def forked(*_, **__):
+        raise AssertionError("the target was copied")
+    monkeypatch.setattr(TableCatalog, "fork", forked)
+    # made-up log that does not exist: the hook fails after the rows were appended
+    catalog, audit, _ = _tiny_import(spark, before_sql=None, after_sql="INSERT INTO no_such_log SELECT count(*) FROM people")
+    assert [tuple(r) for r in catalog.table("people").collect()] == [(1, "old")]
+    assert {(r.status, r.stage) for r in audit.where("entry_id = 1").collect()} == {("failed", "after")}
+
+
+def test_a_failing_hook_leaves_bad_files_their_own_status(spark):
+    _, audit, _ = _tiny_import(spark, after_sql="INSERT INTO no_such_log SELECT 1", bad=True)
+    assert {(r.file_name, r.stage, r.bad_record) for r in audit.where("entry_id = 1").collect()} == {
+        ("people_1.csv", "after", None), ("people_2.csv", "parse", 2)}
+
+
+def test_numbers_in_sheets_keep_their_digits():
+    assert [workbooks._number(n) for n in ("1234567890123456", "1.2345678901234560E+15", "-7", "0.1", "30.360000000000003", "100.0")] == [
+        "1234567890123456", "1234567890123456", "-7", "0.1", "30.36", "100"]
+
+
+def test_counts_and_rejects_of_files(spark):
+    # made-up feed: one file with two bad records, one good, one empty, one of another entry
+    matches = spark.createDataFrame([(1, "t", "a.csv", 9, "/in/"), (1, "t", "b.csv", 9, "/in/"), (1, "t", "c.csv", 0, "/in/"), (2, "t", None, None, "/in/")],
+                                    "entry_id bigint, target_table string, file_name string, size_bytes bigint, file_path string")
+    matches = matches.withColumn("file_type", F.lit("csv"))
+    lines = spark.createDataFrame([("a.csv", 1, "id,n"), ("a.csv", 2, "1,2"), ("a.csv", 4, "1"), ("a.csv", 3, "2,x"), ("b.csv", 1, "id,n"),
+                                   ("b.csv", 2, "5,"), ("z.csv", 2, "x")], LINES)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("n", T.LongType())])
+    assert sorted(map(tuple, manifest_source.load_counts(matches, lines).collect())) == [(1, "a.csv", 3), (1, "b.csv", 1), (1, "c.csv", 0)]
+    report = imports.reject_report(imports.validate_records(matches, lines, {"t": schema})).collect()
+    assert [tuple(r) for r in report] == [(1, "a.csv", 2, 3, 2)]

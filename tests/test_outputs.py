@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import time
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from proofdesk import runs
-from proofdesk.plans import models, pricing, scorecard
+from proofdesk.operators.windows import rank_at_scale
+from proofdesk.plans import models, pricing, reports, scorecard
 from proofdesk.session import new_run_dir
 from proofdesk.sinks import files
+from proofdesk.sinks.catalog import BATCH, TableCatalog
 from proofdesk.sources.delimited import field_check
 from proofdesk.sources.tables import Tables
-from conftest import rows_of
+from conftest import rows_of, sort_key
+from helpers import day, staged
 
 
 def test_unmatched_jobs_groups_missing_keys(spark):
@@ -61,9 +66,73 @@ def test_minutes_far_out_reach_training(spark):
     assert [round(math.sinh(x)) for x in labels] == [1, 60, 500_000]
 
 
+def ledger_catalog(spark, tables_dir):
+    """A catalog with a ledger, the arguments of an append to it, and what that has to add."""
+    catalog, args = runs._ledger_workspace(spark, tables_dir, "test-ledger")
+    return catalog, args, rows_of(runs.new_jobs(spark, tables_dir))
+
+
 def test_ledger_keeps_its_rows_and_gains_the_new_jobs(spark, odd):
-    added = runs.new_jobs(spark, odd)
-    assert rows_of(runs.append_new_jobs(spark, odd)) == rows_of(added)
+    catalog, args, added = ledger_catalog(spark, odd)
+    before = rows_of(catalog.table("job_ledger"))
+    rows, count = pricing.append_new_jobs(*args)
+    assert rows_of(rows) == added and count == len(added) > 0
+    assert rows_of(catalog.table("job_ledger")) == sorted(before + added, key=sort_key)
+
+
+def test_ledger_is_as_before_until_an_append_completes(spark, odd, monkeypatch):
+    catalog, args, added = ledger_catalog(spark, odd)
+    before = rows_of(catalog.table("job_ledger"))
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(catalog, "publish_batch", stopped)
+            pricing.append_new_jobs(*args)
+        assert rows_of(catalog.table("job_ledger")) == before
+    pricing.append_new_jobs(*args)
+    assert rows_of(catalog.table("job_ledger")) == sorted(before + added, key=sort_key)
+
+
+def test_append_fails_whole(spark):
+    catalog = TableCatalog.create(spark, new_run_dir(spark, "test-batches"))
+    catalog.save_in_batches("notes", spark.createDataFrame([("kept", 1)], "note string, id long"))
+    # the last of many made-up rows can't be computed
+    broken = spark.range(0, 1000, 1, 4).select(F.expr("if(id = 999, raise_error('broken'), id)").cast("long").alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        catalog.write_batch("notes", broken)
+    with pytest.raises(ValueError, match="no column other"):
+        catalog.write_batch("notes", spark.createDataFrame([(2,)], "other long"))
+    assert rows_of(catalog.table("notes")) == [("kept", 1)]
+
+
+def test_declared_defaults_fill_what_an_append_leaves_out(spark):
+    catalog = TableCatalog.create(spark, new_run_dir(spark, "test-defaults"))
+    spark.sql(f"CREATE TABLE {catalog.qualified('fees')} (id long, fee int DEFAULT 5, kind string DEFAULT 'new', note string, {BATCH} string) "
+              f"USING parquet PARTITIONED BY ({BATCH})")
+    rows = spark.createDataFrame([(None, 1), (7, 2)], "fee int, id long")
+    catalog.publish_batch("fees", catalog.write_batch("fees", rows))
+    assert rows_of(catalog.table("fees")) == [(1, None, "new", None), (2, 7, "new", None)]
+
+
+def test_ranks_over_all_rows(spark):
+    draw = random.Random(4)
+    values = [draw.choice([None, 0.5, 1.0, *range(40)]) for _ in range(400)] + [1.0] * 300  # one value holds most rows
+    df = spark.createDataFrame([(i, None if v is None else float(v)) for i, v in enumerate(values)], "id long, v double").repartition(5)
+    want = {i: 1 + sum(o is not None and (v is None or o > v) for o in values) for i, v in enumerate(values)}
+    assert {r.id: r.place for r in rank_at_scale(df, {"v": "place"}).collect()} == want
+    assert rank_at_scale(df.limit(0), {"v": "place"}).count() == 0
+
+
+def test_shoppers_are_ranked_by_finished_jobs_and_share(spark):
+    # made-up jobs: (shopper, status, due, survey); those without shopper, not yet due or of the QA survey don't count
+    rows = [(1, "Locked ", "2024-01-01", 5), (1, "open", "2024-01-01", None), (2, "EMAILED", "2024-01-01", 5), (2, "finalized", "2024-01-02", 5),
+            (2, None, "2024-01-01", 5), (2, "hold b", "2024-01-01", 5), (3, "open", "2024-01-01", 5), (None, "locked", "2024-01-01", 5),
+            (3, "locked", "2024-02-01", 5), (3, "locked", None, 5), (3, "locked", "2024-01-01", 5731)]
+    jobs = staged(spark, [{"job_id": i, "shopper_id": s, "job_status": status, "due_date": due and day(due), "survey_id": survey}
+                          for i, (s, status, due, survey) in enumerate(rows)])
+    assert rows_of(reports.shopper_ranking(jobs, day("2024-02-01"), 5731)) == [(1, 2, 1, 0.5, 2, 1), (2, 4, 2, 0.5, 1, 1), (3, 1, 0, 0.0, 3, 3)]
 
 
 def test_error_counts_around_a_card(spark):
