@@ -5,6 +5,10 @@ between them, and a small classifier learns which parts hold the neighbours of a
 the table is then filed under its likeliest part; a query is sent to as many of its likeliest parts as
 held-out vectors of the sample needed to find their neighbours, and ranked there against all vectors
 by the exact measure.
+
+Queries are first ranked against small random shares of the table. The last of a query's best among a share is at most as
+near as its last neighbour among all, so later steps only return vectors that are as near as that. The rows that they return
+follow the number of queries, not that of parts.
 """
 
 from __future__ import annotations
@@ -26,9 +30,11 @@ GRAPH_NEIGHBOURS = 10
 PART_ROWS, MOST_PARTS = 2048, 256
 RECALL = 0.97
 # Vectors and queries that meet in one task at a time.
-BLOCK = 8192
-# Scores closer than this are ties: sums of products taken in another order differ by less.
-TIE = 12
+BLOCK, GROUP = 8192, 65_536
+# Each share of the table that queries are ranked against has this many times the rows of the one before.
+GROWTH = 4
+# Sums of products taken in another order differ by less than this part of the vectors' lengths.
+SLACK = 1e-12
 
 
 def usable(vector: Column) -> Column:
@@ -116,30 +122,58 @@ def learn_router(sample: np.ndarray, parts: int, wanted: int) -> Router:
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return values.reshape(len(vectors), -1)
+    return values.reshape(len(vectors), -1 if len(vectors) else 1)
+
+
+def _best(query: np.ndarray, own: int, least: float, scores: np.ndarray, ids: np.ndarray, vectors: np.ndarray, slack: float,
+          wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places, scores) of the ``wanted`` nearest vectors with a score of ``least`` or more, ties by id.
+
+    ``scores`` comes from a matrix product, whose sums depend on the matrix; those near the limit are summed again one way.
+    """
+    scores[ids == own] = -np.inf
+    if len(scores) > wanted:
+        least = max(least, np.partition(scores, len(scores) - wanted)[len(scores) - wanted] - slack)
+    at = np.flatnonzero((scores >= least - slack) & (scores > -np.inf))
+    exact = (vectors[at] * query).sum(axis=1)
+    order = np.lexsort((ids[at], -exact))[:wanted]
+    order = order[exact[order] >= least - slack]
+    return at[order], exact[order]
 
 
 def _rank(found: pd.DataFrame, asked: pd.DataFrame, wanted: int) -> pd.DataFrame:
-    """The ``wanted`` nearest of ``found`` (vec_id, vector) for each of ``asked`` (asked_vec_id, asked_vector)."""
+    """The nearest of ``found`` (vec_id, vector) for each of ``asked`` (asked_vec_id, asked_vector, asked_least)."""
     results = [pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})]
     if not len(found) or not len(asked):
         return results[0]
-    found = found.sort_values("vec_id", kind="stable")
     ids, vectors = found["vec_id"].to_numpy(), np.stack(found["vector"]).astype(np.float64)
+    longest = np.linalg.norm(vectors, axis=1).max()
     for start in range(0, len(asked), 256):
         some = asked.iloc[start:start + 256]
         queries = np.stack(some["asked_vector"]).astype(np.float64)
-        for query, own, scores in zip(queries, some["asked_vec_id"], np.round(queries @ vectors.T, TIE)):
-            scores[ids == own] = -np.inf
-            count = min(wanted, int((scores > -np.inf).sum()))
-            if not count:
-                continue
-            least = np.partition(scores, len(scores) - count)[len(scores) - count]
-            above = np.flatnonzero(scores > least)
-            # Vectors are in order of id, so the first of those that tie are the right ones.
-            at = np.concatenate([above, np.flatnonzero(scores == least)[:count - len(above)]])
-            results.append(pd.DataFrame({"query_id": own, "vec_id": ids[at], "score": (vectors[at] * query).sum(axis=1)}))
-    return pd.concat(results[1:] or results)
+        for query, own, least, scores in zip(queries, some["asked_vec_id"], some["asked_least"], queries @ vectors.T):
+            at, exact = _best(query, own, least, scores, ids, vectors, SLACK * longest * np.linalg.norm(query), wanted)
+            results.append(pd.DataFrame({"query_id": own, "vec_id": ids[at], "score": exact}))
+    return pd.concat(results[1:])
+
+
+def _searched(filed: DataFrame, sizes: dict[int, int], asking: int, share: float, wanted: int) -> DataFrame:
+    """(query_id, vec_id, score): the nearest vectors of each part that a query is sent to, among a share of the rows."""
+    # Large parts are dealt to blocks and queries to groups; each block meets each group in one task.
+    blocks = F.create_map(*[F.lit(x) for p, n in sizes.items() for x in (p, max(1, -(-int(n * share) // BLOCK)))])
+    groups = max(1, -(-asking // GROUP))
+    dealt = F.abs(F.xxhash64("vec_id") % 1_000_003)
+    left = (filed.where(F.pmod(F.xxhash64("vec_id", F.lit("share")), F.lit(1 << 20)) < int(share * (1 << 20)))
+                 .withColumn("part", F.col("parts")[0]).withColumn("block", dealt % blocks[F.col("part")])
+                 .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+                 .select("part", "block", "group", "vec_id", "vector"))
+    right = (filed.where("asks").withColumn("group", (dealt % groups).cast("int")).withColumn("part", F.explode("parts"))
+                  .where(blocks[F.col("part")] > 0)
+                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks[F.col("part")].cast("long") - 1)))
+                  .select(*[F.col(c).alias(f"asked_{c}") for c in ("part", "block", "group", "vec_id", "vector", "least")]))
+    return left.groupBy("part", "block", "group").cogroup(
+        right.groupBy("asked_part", "asked_block", "asked_group")).applyInPandas(
+        lambda found, asked: _rank(found, asked, wanted), "query_id long, vec_id long, score double")
 
 
 def nearest(vectors: DataFrame, is_query: Column, wanted: int = 20) -> DataFrame:
@@ -155,34 +189,49 @@ def nearest(vectors: DataFrame, is_query: Column, wanted: int = 20) -> DataFrame
         F.count("*").alias("rows"), F.sum(F.col("asks").cast("long")).alias("asks")).orderBy(F.desc("rows"), "n").first()
     length, total, asking = lengths or (0, 0, 0)
     rows = rows.where(F.size("vector") == length)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "vector").toPandas()
+    known = np.stack(sample["vector"]).astype(np.float64) if total else np.zeros((0, 1))
     parts = max(1, min(MOST_PARTS, total // PART_ROWS, len(sample) // 64))
-    router = learn_router(_matrix(sample), parts, wanted) if total else None
+    router = learn_router(known, parts, wanted) if total else None
 
     @F.arrow_udf("array<int>")
     def likeliest(batch: pa.Array) -> pa.Array:
         order = np.argsort(-router.chances(_matrix(batch)), axis=1, kind="stable")[:, :router.probes]
         return pa.array(list(order.astype(np.int32)), pa.list_(pa.int32()))
 
-    filed = stored(rows.withColumn("parts", likeliest("vector")), "filed-vectors")
+    shares = [1.0]
+    while total * shares[0] / GROWTH > SAMPLE:
+        shares.insert(0, shares[0] / GROWTH)
+    first = sample.head(int(total * shares[0] / GROWTH))
+
+    @F.arrow_udf("double")
+    def least_of_first(ids: pa.Array, queries: pa.Array) -> pa.Array:
+        """The score of a query's last best among the first share, or minus infinity if they are too few; null for null."""
+        asked = pd.DataFrame({"asked_vec_id": ids.filter(queries.is_valid()).to_numpy(), "asked_vector": list(_matrix(queries.drop_null())),
+                              "asked_least": -np.inf})
+        best = _rank(first, asked, wanted).groupby("query_id")["score"].agg(["min", "size"])
+        least = best["min"].where(best["size"] == wanted).reindex(asked["asked_vec_id"]).fillna(-np.inf).to_numpy()
+        found = np.full(len(ids), np.nan)
+        found[queries.is_valid().to_numpy(zero_copy_only=False)] = least
+        return pa.array(found, from_pandas=True)
+
+    filed = stored(rows.withColumn("parts", likeliest("vector")).withColumn(
+        "least", least_of_first("vec_id", F.when(F.col("asks"), F.col("vector")))), "filed-vectors")
     sizes = {r["part"]: r["count"] for r in filed.groupBy(F.col("parts")[0].alias("part")).count().collect()}
-    if router and sum(sorted(sizes.values())[:router.probes]) <= wanted:
+    if not sizes:
+        sizes = {0: 0}
+    if router and sum(sorted([sizes.get(p, 0) for p in range(parts)])[:router.probes]) <= wanted:
         filed = filed.withColumn("parts", F.concat(F.slice("parts", 1, 1), F.array_except(
             F.lit(list(range(parts))), F.slice("parts", 1, 1))))
-    # Large parts are dealt to blocks and queries to groups; each block meets each group in one task.
-    blocks = F.create_map(*[F.lit(x) for p in range(parts) for x in (p, -(-sizes.get(p, 0) // BLOCK))])
-    groups = max(1, -(-asking // BLOCK))
-    dealt = F.abs(F.xxhash64("vec_id") % 1_000_003)
-    left = (filed.withColumn("part", F.col("parts")[0]).withColumn("block", dealt % blocks[F.col("part")])
-                 .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-                 .select("part", "block", "group", "vec_id", "vector"))
-    right = (filed.where("asks").withColumn("group", (dealt % groups).cast("int")).withColumn("part", F.explode("parts"))
-                  .where(blocks[F.col("part")] > 0)
-                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks[F.col("part")].cast("long") - 1)))
-                  .select(*[F.col(c).alias(f"asked_{c}") for c in ("part", "block", "group", "vec_id", "vector")]))
-    ranked = left.groupBy("part", "block", "group").cogroup(
-        right.groupBy("asked_part", "asked_block", "asked_group")).applyInPandas(
-        lambda found, asked: _rank(found, asked, wanted), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.round("score", TIE).desc(), "vec_id")
-    return (ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted)
-                  .select("query_id", "rank", "vec_id", "score"))
+    for share in shares[:-1]:
+        best = _top(_searched(filed, sizes, asking, share, wanted), wanted).groupBy("query_id").agg(
+            F.min("score").alias("found"), F.count("*").alias("number"))
+        closer = F.when(F.col("number") == wanted, F.greatest("least", "found")).otherwise(F.col("least"))
+        filed = stored(filed.join(best, F.col("vec_id") == F.col("query_id"), "left").withColumn("least", closer)
+                            .drop("query_id", "found", "number"), "filed-vectors")
+    return _top(_searched(filed, sizes, asking, 1.0, wanted), wanted).select("query_id", "rank", "vec_id", "score")
+
+
+def _top(ranked: DataFrame, wanted: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted)

@@ -230,17 +230,19 @@ def test_assigned_values_of_any_kind_are_secrets(spark):
     assert sorted((r.doc_id, r.value) for r in found) == [(i, values[i % 3]) for i in range(60)]
 
 
-def test_nearest_vectors_against_brute_force(spark):
+@pytest.mark.parametrize("size", [1.0, 1e-7])
+def test_nearest_vectors_against_brute_force(spark, size):
     draw = np.random.default_rng(7)
     centers = draw.standard_normal((12, 16))
     table = np.round(centers[draw.integers(0, 12, 5000)] + 0.5 * draw.standard_normal((5000, 16)), 3)
     table[100:140] = table[100]  # ties
+    table *= size
     rows = [(i, v.tolist()) for i, v in enumerate(table)] + [(5001, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (5060, [None] * 16)]
     found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 20).toPandas()
     hits, groups = 0, dict(list(found.groupby("query_id")))
     assert len(groups) == 250 and all(len(g) == 20 for g in groups.values())
     for query, group in groups.items():
-        scores = np.round(table @ table[query], 9)
+        scores = (table * table[query]).sum(axis=1)
         scores[query] = -np.inf
         hits += len(set(np.lexsort((np.arange(5000), -scores))[:20]) & set(group.vec_id))
     assert hits >= 0.9 * 250 * 20
