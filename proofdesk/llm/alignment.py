@@ -41,7 +41,7 @@ from proofdesk.session import stored
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANK = re.compile(r"(?<=\S) (?=\S)")
 # Characters of the documents that are aligned and counted together.
-CHUNK_CHARS = 1 << 23
+CHUNK_CHARS = 1 << 22
 # A pair of token ids is one number: the first id times this, plus the second.
 PAIR = 1 << 24
 
@@ -208,9 +208,9 @@ def alignment(docs: DataFrame, byte_tokens: str, piece_tokens: str, chunk_chars:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             rows, chars = [], 0
-            for row in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                rows.append(row)
-                chars += len(row[1] or "")
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                rows.append((doc_id.as_py(), text.as_py()))
+                chars += len(rows[-1][1] or "")
                 if chars >= chunk_chars:
                     yield made(_aligned_chunk(chunk, rows, sides))
                     rows, chars, chunk = [], 0, chunk + 1
