@@ -72,16 +72,20 @@ def credited_jobs(last_cards: DataFrame, reviewers: DataFrame, jobs: DataFrame,
     staff = small_side(proofers(reviewers).select("mgr_id"))
     cards = last_cards.select("job_id", "mgr_id", "out_ts").join(staff, "mgr_id")
     export = jobs.select("job_id", "survey_id", "wave_id", "job_status")
+    return with_pricing(cards.join(export, "job_id"), config).select(
+        "job_id", "mgr_id", "out_ts", "spm_id", "job_status", "est_minutes", "release_on_hold", "finished")
+
+
+def with_pricing(rows: DataFrame, config: DataFrame) -> DataFrame:
+    """Export rows joined to every pricing row of their survey, as ``credited_jobs`` matches them, and whether that makes
+    them ``finished``."""
     pricing = small_side(config.select(
         "spm_id", F.col("survey_id").alias("_survey"), F.col("wave_id").alias("_wave"),
         "rollup_type", "release_on_hold", "est_minutes"))
-    joined = (cards.join(export, "job_id")
-                   .join(pricing, (F.col("survey_id") == F.col("_survey"))
-                         & ((F.col("wave_id") == F.col("_wave"))
-                            | (normalized(F.col("rollup_type")) == SURVEY_ROLLUP))))
-    return joined.select(
-        "job_id", "mgr_id", "out_ts", "spm_id", "job_status", "est_minutes", "release_on_hold",
-        is_finished(F.col("job_status"), F.col("release_on_hold")).alias("finished"))
+    joined = rows.join(pricing, (F.col("survey_id") == F.col("_survey"))
+                       & ((F.col("wave_id") == F.col("_wave"))
+                          | (normalized(F.col("rollup_type")) == SURVEY_ROLLUP)))
+    return joined.withColumn("finished", is_finished(F.col("job_status"), F.col("release_on_hold")))
 
 
 def reviewer_finished_by_period(credited: DataFrame, as_of) -> DataFrame:

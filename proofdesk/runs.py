@@ -23,6 +23,7 @@ from proofdesk.sinks import files
 from proofdesk.sinks.catalog import BATCH, FIRST_BATCH, TableCatalog
 from proofdesk.sources import delimited, manifest
 from proofdesk.sources.tables import TABLE_NAMES, Tables, table_path
+from proofdesk.streaming import credit
 from proofdesk.streaming import jobs as stream_jobs
 
 # The reading of the clock the daily runs are made for.
@@ -515,6 +516,12 @@ def streaming_new_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        RUN_AS_OF, checkpoint, sink, LEDGER_LOOKBACK_DAYS)
 
 
+def streaming_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return credit.stream_scorecard(spark, table_path(tables_dir, "timecards"), table_path(tables_dir, "staged_jobs"), t.reviewers,
+                                   t.survey_config, RUN_AS_OF, new_run_dir(spark, "stream-scorecard"), QA_SURVEY_ID)
+
+
 def timecard_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.timecard_overlaps(Tables(spark, tables_dir).timecards)
 

@@ -77,6 +77,14 @@ def stream_qa_error_counts(spark: SparkSession, source: str, checkpoint: str, si
             .agg(F.sum("_rows").alias("errors"), F.count("job_id").alias("jobs")))
 
 
+def stream_qa_errors_by_quarter(spark: SparkSession, source: str, checkpoint: str, sink: str, as_of,
+                                qa_survey_id: int = QA_SURVEY_ID, files_per_batch: int | None = None) -> DataFrame:
+    """Per reviewer QA errors of the year and its quarters, kept current as export rows stream in; returns the sink."""
+    rows = file_stream(spark, source, spark.read.parquet(source).schema, files_per_batch)
+    _run(scorecard.qa_errors_by_quarter(rows, as_of, qa_survey_id), checkpoint, sink)
+    return current_rows(spark, sink, ["mgr_id"])
+
+
 def stream_new_jobs(spark: SparkSession, source: str, config: DataFrame, overrides: DataFrame,
                     ledger: DataFrame, as_of, checkpoint: str, sink: str,
                     days: int | None = LEDGER_LOOKBACK_DAYS,

@@ -9,9 +9,11 @@ from proofdesk import runs
 from proofdesk.plans import scorecard
 from proofdesk.session import new_run_dir
 from proofdesk.sources.tables import Tables
+from proofdesk.streaming import credit
 from proofdesk.streaming import jobs as stream_jobs
 from proofdesk.streaming.timecard_import import LINES_SCHEMA, stream_timecard_files
 from conftest import rows_of
+from helpers import REVIEWER_SCHEMA, TIMECARD_SCHEMA, config, staged, ts
 
 
 def test_minutes_stream_over_many_files_with_restart(spark, small):
@@ -65,3 +67,35 @@ def test_new_jobs_stream_in_any_order_equals_the_batch_job(spark, odd):
 def test_qa_error_stream_equals_the_batch_job(spark, odd):
     assert rows_of(runs.streaming_qa_error_counts(spark, odd)) == rows_of(
         runs.qa_errors_by_month(spark, odd).select("mgr_id", "month", "errors", "jobs"))
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_scorecard_stream_moves_credit_and_equals_the_batch_job(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    run_dir, t = new_run_dir(spark, "test-stream-scorecard"), Tables(spark, tables_dir)
+    cards, exports = t.timecards.randomSplit([2.0, 1.0], seed=8), t.staged_jobs.randomSplit([1.0, 2.0], seed=8)
+    args = (spark, f"{run_dir}/cards", f"{run_dir}/jobs", t.reviewers, t.survey_config, runs.RUN_AS_OF, run_dir)
+
+    def scorecard_of(cards, exports):
+        return rows_of(scorecard.reviewer_scorecard(t.reviewers, cards, exports, t.survey_config, runs.RUN_AS_OF))
+    for number in (1, 0):  # the second part comes first, and both in several batches
+        cards[number].repartition(2).write.mode("append").parquet(f"{run_dir}/cards")
+        exports[number].repartition(2).write.mode("append").parquet(f"{run_dir}/jobs")
+        got = rows_of(credit.stream_scorecard(*args, files_per_batch=1))
+        assert got == (scorecard_of(cards[1], exports[1]) if number else scorecard_of(t.timecards, t.staged_jobs))
+
+
+def test_credit_goes_to_the_last_card(spark):
+    run_dir = new_run_dir(spark, "test-credit")
+    staff = spark.createDataFrame([(1, "A", "a", True), (2, "B", "b", True), (3, "C", "c", False)], REVIEWER_SCHEMA)
+    prices = config(spark, [(10, 1, 5, 1, "W", None, 30)])
+    staged(spark, [{"job_id": 7, "survey_id": 5, "wave_id": 1, "job_status": "locked"}]).write.parquet(f"{run_dir}/jobs")
+    finished = []
+    # made-up cards of one job: each takes it from the one before, the third gives it to no proofer, the fourth comes too early
+    for mgr, hour in ((1, 9), (2, 10), (3, 11), (1, 8)):
+        cards = spark.createDataFrame([(7, mgr, ts(f"2024-11-04 0{hour - 8}:00:00"), ts(f"2024-11-04 {hour:02}:00:00"))], TIMECARD_SCHEMA)
+        cards.write.mode("append").parquet(f"{run_dir}/cards")
+        card = credit.stream_scorecard(spark, f"{run_dir}/cards", f"{run_dir}/jobs", staff, prices, runs.RUN_AS_OF, run_dir)
+        finished.append([tuple(r) for r in card.orderBy("mgr_id").select("finished_ytd", "est_time_mtd").collect()])
+    none, one = (None, None), (1, 30)
+    assert finished == [[one, none], [none, one], [none, none], [none, none]]
