@@ -1,7 +1,7 @@
 """Learned models over jobs: proofing minutes and QA-error risk, with Spark MLlib.
 
 Features and labels are built with DataFrame joins and aggregations; training and scoring run
-on the executors through MLlib pipelines. Held-out jobs are those whose id is divisible by 10.
+on the executors through MLlib pipelines. Jobs with certain ids are held out of training and predicted.
 """
 
 from __future__ import annotations
@@ -11,16 +11,20 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofdesk.functions.dates import seconds_between
 from proofdesk.functions.text import normalized
 from proofdesk.plans.reports import job_actual_minutes
-from proofdesk.plans.scorecard import card_minutes, credited_jobs, last_card_per_job, qa_errors
-from proofdesk.session import small_side
+from proofdesk.plans.scorecard import card_minutes, last_card_per_job, proofers
+from proofdesk.session import small_side, stored
+from proofdesk.settings import QA_SURVEY_ID
 
 HOLDOUT_MODULUS = 10
+RISK_HOLDOUT = 5
+# A proofer's share of errors counts as much as the mean at this many jobs.
+FEW_JOBS = 20
 
 
 def held_out(job_id: F.Column) -> F.Column:
@@ -80,63 +84,41 @@ def estimate_minutes_model(timecards: DataFrame, chosen: DataFrame, config: Data
         "job_id", F.sinh("prediction").alias("predicted_minutes"))
 
 
-def with_error_counts(cards: DataFrame, errors: DataFrame, horizon_days: int) -> DataFrame:
-    """``cards`` with their proofer's QA errors before the day of ``out_ts`` (``prior_errors``) and on the
-    ``horizon_days`` days after it (``later_errors``).
+def proofed_jobs(timecards: DataFrame, jobs: DataFrame, reviewers: DataFrame, qa_survey_id: int = QA_SURVEY_ID) -> DataFrame:
+    """Jobs whose last card was closed by a proofer and which the export holds as no QA row, with what is known of their
+    proofing: the last card's minutes and proofer, the number of cards and of reviewers, and the export's pay and status."""
+    last = last_card_per_job(timecards).where(F.col("out_ts").isNotNull())
+    cards = timecards.groupBy("job_id").agg(F.count(F.lit(1)).alias("cards"), F.approx_count_distinct("mgr_id").alias("hands"))
+    export = (jobs.where(F.col("job_id").isNotNull() & ~F.col("survey_id").eqNullSafe(F.lit(qa_survey_id)))
+                  .groupBy("job_id").agg(F.max("job_pay").cast("double").alias("pay"), F.max("job_date").alias("job_date"),
+                                         F.min(normalized(F.col("job_status"))).alias("status")))
+    return (last.select("job_id", "mgr_id", "out_ts", card_minutes(last).cast("double").alias("minutes"))
+                .join(small_side(proofers(reviewers).select("mgr_id")), "mgr_id").join(cards, "job_id").join(export, "job_id"))
 
-    Errors and cards are reduced to a row per proofer and day before anything is ordered, so a busy
-    proofer brings no more rows into one task than there are days.
-    """
-    card_day = F.to_date("out_ts")
-    found = (errors.where(F.col("job_date").isNotNull())
-                   .groupBy("mgr_id", F.to_date("job_date").alias("_day")).agg(F.count(F.lit(1)).alias("_errors")))
-    worked = cards.groupBy("mgr_id", card_day.alias("_day")).agg(F.lit(0).cast("bigint").alias("_errors"))
-    days = found.unionByName(worked).groupBy("mgr_id", "_day").agg(F.sum("_errors").alias("_errors"))
-    order = Window.partitionBy("mgr_id").orderBy(F.unix_date("_day"))
-
-    def errors_in(first: int, last: int):
-        return F.coalesce(F.sum("_errors").over(order.rangeBetween(first, last)), F.lit(0))
-
-    counts = days.select(F.col("mgr_id").alias("_m"), "_day",
-                         errors_in(Window.unboundedPreceding, -1).alias("prior_errors"),
-                         errors_in(1, horizon_days).alias("later_errors"))
-    return cards.join(counts, (F.col("mgr_id") == F.col("_m")) & (card_day == F.col("_day"))).drop("_m", "_day")
-
-
-def qa_error_risk_model(timecards: DataFrame, jobs: DataFrame, reviewers: DataFrame,
-                        config: DataFrame, horizon_days: int = 7, seed: int = 7) -> DataFrame:
-    """Risk that a proofed job turns into a QA error, for each held-out credited job.
-
-    A credited job (last card by a proofer) counts as having turned into an error when its proofer
-    has a QA error on one of the ``horizon_days`` days after the card closed. The model sees the job's
-    pricing, status, clocked and estimated minutes, and the proofer's QA errors before that day.
-    Output: job_id, mgr_id, label and risk (probability of an error).
+
+def qa_error_risk_model(timecards: DataFrame, jobs: DataFrame, reviewers: DataFrame, findings: DataFrame,
+                        seed: int = 7) -> DataFrame:
+    """(job_id, error_risk) for each proofed job whose id is divisible by 5: the chance that QA finds an error in it.
+
+    ``findings`` names the jobs in which errors were found. Training uses all other proofed jobs. Besides a job's own
+    figures the model sees how often its proofer erred in the training jobs, drawn towards the mean where these are few.
     """
-    last = last_card_per_job(timecards)
-    credited = (credited_jobs(last, reviewers, jobs, config)
-                .groupBy("job_id", "mgr_id", "out_ts")
-                .agg(F.max("est_minutes").alias("est_minutes"),
-                     F.max(F.col("finished").cast("int")).alias("finished"),
-                     F.first("job_status").alias("job_status")))
-    minutes = (last.select("job_id", card_minutes(last).alias("card_minutes")))
-    per_job = with_error_counts(credited.where(F.col("out_ts").isNotNull()), qa_errors(jobs), horizon_days)
-    data = (per_job.join(minutes, "job_id", "left")
-            .select("job_id", "mgr_id",
-                    (F.col("later_errors") > 0).cast("double").alias("label"),
-                    normalized(F.col("job_status")).alias("status"),
-                    F.coalesce(F.col("est_minutes").cast("double"), F.lit(0.0)).alias("est"),
-                    F.coalesce(F.col("card_minutes").cast("double"), F.lit(0.0)).alias("minutes"),
-                    F.col("prior_errors").cast("double").alias("prior"),
-                    F.col("finished").cast("double").alias("finished_flag"),
-                    F.hour("out_ts").cast("double").alias("hour"),
-                    F.dayofweek("out_ts").cast("double").alias("weekday")))
-    features = ["est", "minutes", "prior", "finished_flag", "hour", "weekday", "status_ix"]
-    pipeline = Pipeline(stages=[
+    wrong = findings.where(F.col("job_id").isNotNull()).select("job_id", F.lit(1.0).alias("label")).distinct()
+    asked = F.col("job_id") % RISK_HOLDOUT == 0
+    data = stored(proofed_jobs(timecards, jobs, reviewers).join(wrong, "job_id", "left").select(
+        "job_id", "mgr_id", F.coalesce("label", F.lit(0.0)).alias("label"), "minutes", "pay", "status",
+        F.col("cards").cast("double").alias("cards"), F.col("hands").cast("double").alias("hands"),
+        (seconds_between(F.col("job_date"), F.col("out_ts")) / 86_400).alias("days"),
+        F.month("out_ts").cast("double").alias("month")), "proofed-jobs")
+    known = data.where(~asked)
+    mean = known.agg(F.avg("label")).first()[0] or 0.0
+    rate = (F.sum("label") + FEW_JOBS * mean) / (F.count(F.lit(1)) + FEW_JOBS)
+    data = data.join(small_side(known.groupBy("mgr_id").agg(rate.alias("erred"))), "mgr_id", "left").fillna(mean, ["erred"])
+    features = ["minutes", "pay", "cards", "hands", "days", "month", "erred", "status_ix"]
+    model = Pipeline(stages=[
         StringIndexer(inputCol="status", outputCol="status_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)])
-    model = pipeline.fit(data.where(~held_out(F.col("job_id"))))
-    scored = model.transform(data.where(held_out(F.col("job_id"))))
-    return scored.select("job_id", "mgr_id", "label",
-                         F.element_at(vector_to_array(F.col("probability")), 2)
-                         .alias("risk"))
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=3, stepSize=0.1, seed=seed),
+    ]).fit(data.where(~asked).fillna(-1.0))
+    return model.transform(data.where(asked).fillna(-1.0)).select(
+        "job_id", F.element_at(vector_to_array(F.col("probability")), 2).alias("error_risk"))

@@ -549,4 +549,4 @@ def estimate_minutes_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qa_error_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return models.qa_error_risk_model(t.timecards, t.staged_jobs, t.reviewers, t.survey_config)
+    return models.qa_error_risk_model(t.timecards, t.staged_jobs, t.reviewers, t.qa_findings)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "reviewers", "timecards", "staged_jobs", "survey_config", "match_overrides", "job_ledger",
     "import_manifest", "landed_files", "landed_lines", "workbook_manifest", "landed_workbooks",
-    "import_log", "pricing_imports",
+    "import_log", "pricing_imports", "qa_findings",
 )
 
 

@@ -135,10 +135,12 @@ def test_shoppers_are_ranked_by_finished_jobs_and_share(spark):
     assert rows_of(reports.shopper_ranking(jobs, day("2024-02-01"), 5731)) == [(1, 2, 1, 0.5, 2, 1), (2, 4, 2, 0.5, 1, 1), (3, 1, 0, 0.0, 3, 3)]
 
 
-def test_error_counts_around_a_card(spark):
-    cards = spark.createDataFrame([(1, 7, "2024-03-10 09:00:00"), (2, 7, "2024-03-20 09:00:00"), (3, 8, "2024-03-10 09:00:00")],
-                                  "job_id long, mgr_id long, out_ts string").withColumn("out_ts", F.col("out_ts").cast("timestamp_ntz"))
-    errors = spark.createDataFrame([(7, d) for d in ("2024-03-01", "2024-03-10", "2024-03-17", "2024-03-18", None)],
-                                   "mgr_id long, job_date string").withColumn("job_date", F.col("job_date").cast("timestamp_ntz"))
-    got = models.with_error_counts(cards, errors, 7).select("job_id", "prior_errors", "later_errors")
-    assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (2, 4, 0), (3, 0, 0)]
+def test_error_risk_ranks_faulty_jobs_higher(spark, medium):
+    t = Tables(spark, medium)
+    risks = {r.job_id: r.error_risk for r in runs.qa_error_risk_model(spark, medium).collect()}
+    asked = models.proofed_jobs(t.timecards, t.staged_jobs, t.reviewers).where("job_id % 5 = 0").select("job_id")
+    assert sorted(risks) == sorted(r.job_id for r in asked.collect()) and all(0 <= r <= 1 for r in risks.values())
+    wrong = {r.job_id for r in t.qa_findings.collect()}
+    bad, good = ([risk for job, risk in risks.items() if (job in wrong) == faulty] for faulty in (True, False))
+    above = sum((b > g) + (b == g) / 2 for b in bad for g in good)
+    assert len(bad) >= 30 and above / (len(bad) * len(good)) >= 0.65
