@@ -41,7 +41,7 @@ from proofdesk.session import stored
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANK = re.compile(r"(?<=\S) (?=\S)")
 # Characters of the documents that are aligned and counted together.
-CHUNK_CHARS = 1 << 22
+CHUNK_CHARS = 1 << 21
 # A pair of token ids is one number: the first id times this, plus the second.
 PAIR = 1 << 24
 

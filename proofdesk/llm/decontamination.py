@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proofdesk.llm.rows import free_name
 from proofdesk.session import small_side, stored
 
 WINDOW = 5
@@ -160,8 +161,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFra
 
 
 def clean_rows(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark passage; columns are unchanged."""
+    """``docs`` without the rows whose text holds a benchmark passage; columns are unchanged. Null
+    and empty texts hold none and stay; so does every row of a repeated clean text."""
     digest = F.unhex(F.sha2(F.col("text"), 256))
     found = leaks(docs.select(digest.alias("digest"), "text"), benchmark, "digest")
-    leaked = stored(found.select(F.col("digest").alias("_leaked")).distinct(), "leaked-texts")
-    return docs.join(small_side(leaked), digest == F.col("_leaked"), "left_anti")
+    name = free_name(docs, "leaked")
+    leaked = stored(found.select(F.col("digest").alias(name)).distinct(), "leaked-texts")
+    return docs.join(small_side(leaked), digest == F.col(name), "left_anti")

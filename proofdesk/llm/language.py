@@ -33,7 +33,9 @@ RESULT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("margin", p
 
 def letters(text: str | None) -> bytes:
     """Lower-case words of letters, one blank between them."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip().encode("utf-8", "surrogatepass")
+    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    # Signs such as ½ count as parts of words, but are no letters.
+    return words.encode("utf-8", "surrogatepass") if any(map(str.isalpha, words)) else b""
 
 
 def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
@@ -103,6 +105,7 @@ def held_out() -> Column:
 
 
 def accepted_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language is unknown or too close to another; columns unchanged."""
+    """``docs`` without the rows whose language is unknown or too close to another, null and empty texts among
+    them; columns unchanged. Equal texts are treated alike."""
     known = dictionaries(docs.where(~held_out()))
     return docs.where(language(F.col("text"), known)["accepted"])

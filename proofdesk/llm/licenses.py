@@ -31,11 +31,14 @@ PHRASES = BASE_PHRASES | {
 }
 T = TypeVar("T")
 TAG_WORDS = "spdx license identifier"
-TAG = re.compile(r"spdx-license-identifier\s*:\s*([^\n\r]*)", re.IGNORECASE)
+TAG = re.compile(r"spdx-license-identifier\s*:\s*((?:(?!spdx-license-identifier)[^\n\r])*)", re.IGNORECASE)
 TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 BINDS = {"or": 1, "and": 2, "with": 3}
 # Licences that ask for no more than notices.
 OPEN = frozenset({"mit", "apache", "bsd", "isc", "unlicense", "bsl", "cc0", "cc-by", "public-domain", "zlib"})
+# Identifiers have a version, such as EPL-2.0, or are among these; other words after a tag are prose.
+UNVERSIONED = frozenset(PHRASES.values()) | OPEN | {"beerware", "curl", "icu", "json", "libpng", "ncsa", "ntp", "openssl", "postgresql", "ruby", "vim",
+                                                    "wtfpl"}
 # Choices kept while an expression is evaluated; more are merged into one that holds all their licences.
 MOST_CHOICES = 256
 
@@ -55,6 +58,11 @@ def family(identifier: str) -> str:
     return re.sub(r"-(v?\d[\d.]*)(-clause)?$", "", name)
 
 
+def is_identifier(token: str) -> bool:
+    """Whether a word names a licence, an exception to one, or a licence that the text itself holds."""
+    return bool(re.search(r"\d|-exception|^licenseref-", token.lower())) or family(token) in UNVERSIONED
+
+
 def parse(expression: str, licence: Callable[[str], T], either: Callable[[T, T], T], both: Callable[[T, T], T]) -> T | None:
     """The value of an expression, from that of each licence's label and what ``or`` and ``and`` make of two; ``with`` keeps
     its licence. None if the expression can't be read: trailing prose after a whole expression is ignored."""
@@ -69,7 +77,7 @@ def parse(expression: str, licence: Callable[[str], T], either: Callable[[T, T],
     for token in TOKEN.findall(expression):
         word = token.lower()
         if operand:
-            if word in BINDS or token == ")":
+            if word in BINDS or token == ")" or token != "(" and not is_identifier(token):
                 return None
             if token == "(":
                 pending.append(token)
@@ -120,14 +128,15 @@ def scan_text(text: str | None, phrases: dict[str, str], finder: ahocorasick.Aut
     """One row of ``RESULT`` for a text."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    base, labels, starts, tagged = set(), set(), [], False
+    base, labels, starts, tagged, blanks, last = set(), set(), [], False, 0, 0
     for end, phrase in finder.iter(line):
         tagged |= phrase == TAG_WORDS
+        blanks, last = blanks + line.count(" ", last, end), end
         if phrase in phrases:
             labels.add(phrases[phrase])
         if phrase in BASE_PHRASES:
             base.add(BASE_PHRASES[phrase])
-            starts.append(line.count(" ", 0, end - len(phrase)) - 1)
+            starts.append(blanks - phrase.count(" ") - 1)
     read = [(e, evaluate(e)) for e in TAG.findall(text)] if tagged else []
     choices = [c for _, c in read if c]
     for choice in choices:

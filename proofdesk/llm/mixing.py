@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proofdesk.llm.rows import free_name
 from proofdesk.session import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -109,13 +110,13 @@ def mix(docs: DataFrame) -> DataFrame:
 
 def mixed_rows(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: rows repeated or left out, columns unchanged. Rows without
-    words weigh nothing; they follow the same thresholds."""
+    words, null texts among them, weigh nothing; they follow the same thresholds. Equal rows are taken alike."""
     place = position(F.col("doc_id"), F.col("text"))
     sized = stored(docs.select("source", word_count(F.col("text")).alias("size"), place.alias("position")),
                    "mix-sizes")
-    found = stored(thresholds(sized), "mix-thresholds").select(
-        F.struct("source", "whole", "below").alias("_found"))
-    taken = F.col("_found.whole") + F.when(place < F.col("_found.below"), 1).otherwise(0)
-    return (docs.join(found, docs["source"].eqNullSafe(F.col("_found.source")))
-                .withColumn("_found", F.explode(F.array_repeat(F.lit(0), taken.cast("int"))))
+    limits = free_name(docs, "limits")
+    found = stored(thresholds(sized), "mix-thresholds").select(F.struct("source", "whole", "below").alias(limits))
+    taken = F.col(f"{limits}.whole") + F.when(place < F.col(f"{limits}.below"), 1).otherwise(0)
+    return (docs.join(found, docs["source"].eqNullSafe(F.col(f"{limits}.source")))
+                .withColumn(limits, F.explode(F.array_repeat(F.lit(0), taken.cast("int"))))
                 .select(*docs.columns))

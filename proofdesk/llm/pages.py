@@ -28,7 +28,7 @@ PATH_SIZE, WORD_SIZE, MEASURES = 96, 16, 4
 UNITS, PASSES, BATCH, RATE = 16, 12, 32, 0.02
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
+                    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>=]++|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "

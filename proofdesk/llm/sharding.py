@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from proofdesk.llm.rows import numbered_rows
+from proofdesk.llm.rows import free_name, numbered_rows
 from proofdesk.session import stored
 
 # Aims of the sampling: records per range, ranges per shard at least, and samples per range.
@@ -113,11 +113,16 @@ def shard(docs: DataFrame, shards: int = 24) -> DataFrame:
 
 
 def sharded_rows(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """``docs`` with all columns, and the shard and slot of each row."""
+    """``docs`` with all columns, and the shard and slot of each row.
+
+    Columns that ``docs`` has under these names, in any case, are replaced. Null texts count as empty; equal rows are
+    interchangeable.
+    """
     numbered, row = numbered_rows(docs)
+    place = free_name(numbered, "place")
     records = stored(numbered.select(F.col(row).alias("_row"), record_size(F.col("text")).alias("size"),
                                      F.xxhash64(F.coalesce("text", F.lit(""))).alias("order"),
                                      F.xxhash64("doc_id").alias("tie")), "shard-sizes")
-    found = _shards(records, shards).select(F.col("_row").alias(row), F.struct("shard", "slot").alias("_at"))
-    return (numbered.join(found, row)
-                    .select(*docs.columns, F.col("_at.shard").cast("int").alias("shard"), F.col("_at.slot").alias("slot")))
+    found = _shards(records, shards).select(F.col("_row").alias(row), F.struct("shard", "slot").alias(place))
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return numbered.join(found, row).select(*kept, F.col(f"{place}.shard").cast("int").alias("shard"), F.col(f"{place}.slot").alias("slot"))

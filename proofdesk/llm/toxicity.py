@@ -198,7 +198,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
 
 def _spans(text: str, chances: np.ndarray) -> list[dict]:
-    """Where toxic words stand in ``text`` (lower case), neighbours joined."""
+    """Where toxic words stand in ``text``, neighbours joined."""
     toxic, spans, last = set(np.flatnonzero(chances > 0.5).tolist()), [], -2
     for at, found in enumerate(WORD.finditer(text) if toxic else ()):
         if at in toxic:
@@ -214,21 +214,22 @@ def score_texts(texts: list[str | None], model: Model) -> list[dict]:
     """A row of ``RESULT`` for each text. Up to BATCH_WORDS words are held at a time, or one text."""
     rows, waiting, size = [], [], 0
     for at, text in enumerate(texts):
-        lowered = (text or "").lower()
-        waiting.append((text, lowered, model.emission(WORD.findall(lowered))))
-        size += len(waiting[-1][2])
+        found = (text or "").lower()
+        words = WORD.findall(found)
+        if len(found) != len(text or ""):  # a letter that grows in lower case would shift all places behind it
+            found, words = text, [word.lower() for word in WORD.findall(text)]
+        waiting.append((found, model.emission(words)))
+        size += len(waiting[-1][1])
         if size >= BATCH_WORDS or at == len(texts) - 1:
-            for (text, lowered, _), chances in zip(waiting, model.chances([w[2] for w in waiting])):
-                spans = _spans(lowered, chances) if len(lowered) == len(text or "") else []
-                rows.append({"score": model.score(chances), "spans": spans})
+            for (found, _), chances in zip(waiting, model.chances([w[1] for w in waiting])):
+                rows.append({"score": model.score(chances), "spans": _spans(found, chances)})
             waiting, size = [], 0
     return rows
 
 
 def toxicity(text: Column, model: Model) -> Column:
     """A struct for each text: score from 0 to 1, and spans, the offsets (start, end) of toxic passages in
-    characters. A null or empty text has the score of one without toxic words. Texts whose length lower case
-    changes have no spans."""
+    characters. A null or empty text has the score of one without toxic words."""
     @F.arrow_udf("struct<score: double, spans: array<struct<start: bigint, end: bigint>>>")
     def scored(texts: pa.Array) -> pa.Array:
         return pa.array(score_texts(texts.to_pylist(), model), RESULT)

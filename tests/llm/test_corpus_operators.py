@@ -263,3 +263,43 @@ def test_pipeline_keeps_columns(spark, odd_docs, small):
         docs = stage(spark, docs, small)
         assert docs.columns == odd_docs.columns
     assert corpus_pipeline.STAGES[-1][1](spark, docs, small).count() == docs.count() > 0
+
+
+def test_stages_with_clashing_columns(spark, odd_docs, small):
+    names = ["shard", "Slot", "_at", "_found", "_leaked", "leaked", "limits", "place", "row_number"]
+    docs = odd_docs.select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small)
+        assert docs.columns == [*odd_docs.columns, *names]
+    sharded = corpus_pipeline.STAGES[-1][1](spark, docs, small)
+    assert sharded.columns == [*odd_docs.columns, *names[2:], "shard", "slot"] and sharded.count() == docs.count() > 0
+
+
+def test_tags_on_one_line_and_prose_after_a_tag():
+    finder, tag = licenses.automaton(licenses.PHRASES), "SPDX-License-Identifier:"
+    def labels(text):
+        return licenses.scan_text(text, licenses.PHRASES, finder)["labels"]
+    assert labels(f"{tag} MIT {tag} Apache-2.0") == "apache,mit" and labels(f"{tag} see below") == "" and labels(f"{tag} Zlib") == "zlib"
+
+
+def test_places_of_many_notices():
+    text = "x mit license and " * 30_000
+    found = licenses.scan_text(text, licenses.PHRASES, licenses.automaton(licenses.PHRASES))
+    assert (found["n_base"], found["first_word"], found["last_word"]) == (30_000, 1, 4 * 29_999 + 1)
+
+
+def test_number_signs_are_no_letters():
+    assert language.letters("½ ² 3") == b"" and language.letters("½ É") == "½ é".encode()
+
+
+def test_places_of_toxic_words_behind_letters_that_grow():
+    # "grumblefink" is a made-up insult; İ has two characters in lower case
+    model = toxicity.fit(["grumblefink", "fine"] * 60, [True, False] * 60)
+    assert toxicity.score_texts(["İİ. Grumblefink"], model)[0]["spans"][-1]["end"] == 15
+
+
+def test_stray_quotes_and_unclosed_tags():
+    for html, texts in (("<p title=it's>one</p><p>it's two</p>", ["one", "it's two"]), ('<p a="x>y" b=\'<i>\'>one</p>', ["one"]),
+                        ('<a href=">one</a>two', ["onetwo"])):
+        assert [b.text for b in pages.blocks_of(html)] == texts
+    assert "end" in pages.blocks_of("<p " * 40_000 + "end")[-1].text
