@@ -9,7 +9,6 @@ length, wherever they are.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +23,9 @@ from proofdesk.llm.arrays import range_places
 from proofdesk.session import small_side, stored
 
 # Words whose tokens a worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
+# Documents that are turned into tokens at a time.
+DOCS_AT_ONCE = 2000
 
 
 class WordTokens:
@@ -32,9 +33,8 @@ class WordTokens:
     itself, and most words of a corpus are repeats, so each is tokenized once and remembered."""
 
     def __init__(self, path: str):
-        with open(path) as file:
-            suffix = json.load(file)["model"]["end_of_word_suffix"]
         self.tokenizer = Tokenizer.from_file(path)
+        suffix = self.tokenizer.model.end_of_word_suffix
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
@@ -97,7 +97,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 1) ->
     alone. Repeated rows and null ids are documents like others.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCS_AT_ONCE)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), token_ids(batch["text"], tokenizer)):
                 ids = np.append(ids, np.uint32(end)).astype("<u4")
