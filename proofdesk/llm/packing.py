@@ -23,7 +23,7 @@ from proofdesk.llm.arrays import range_places
 from proofdesk.session import small_side, stored
 
 # Words whose tokens a worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 800_000
 # Documents that are turned into tokens at a time.
 DOCS_AT_ONCE = 2000
 
