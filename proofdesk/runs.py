@@ -15,10 +15,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofdesk.operators import matching
+from proofdesk.operators import intervals, matching
 from proofdesk.plans import backfill, imports, ledger, models, nightly, pricing, reports, scorecard
 from proofdesk.session import new_run_dir
-from proofdesk.settings import LEDGER_COLUMNS, LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID
+from proofdesk.settings import LEDGER_COLUMNS, LEDGER_LOOKBACK_DAYS, QA_SURVEY_ID, SHIFT_HOURS
 from proofdesk.sinks import files
 from proofdesk.sinks.catalog import BATCH, FIRST_BATCH, TableCatalog
 from proofdesk.sources import delimited, manifest
@@ -530,6 +530,11 @@ def reviewer_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reviewer_work_sessions(Tables(spark, tables_dir).timecards)
 
 
+def job_labour_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job's share of its reviewers' clocked time, so that no minute counts twice."""
+    return intervals.shared_time(Tables(spark, tables_dir).timecards, SHIFT_HOURS)
+
+
 def timecard_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.timecard_gaps(Tables(spark, tables_dir).timecards)
 

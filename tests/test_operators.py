@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from proofdesk import runs
 from proofdesk.functions.text import phone_key
+from proofdesk.operators import intervals
 from proofdesk.operators.quantiles import exact_quantiles
 from proofdesk.sources.tables import Tables
 
@@ -96,3 +97,23 @@ def test_identity_clusters_match_union_find(spark, small):
     want = sorted((s, min(m), len(m)) for m in members.values() for s in m)
     got = sorted(tuple(r) for r in runs.shopper_identity_clusters(spark, small).collect())
     assert got == want
+
+
+def test_time_is_shared_among_jobs_clocked_at_once(spark):
+    # made-up cards in minutes of one day, some over midnight, repeated, touching, too long or without an end
+    draw = random.Random(12)
+    cards = [(draw.randint(1, 4), draw.randint(1, 2), a, a + draw.randint(-3, 60)) for a in (draw.randint(1300, 1600) for _ in range(60))]
+    cards += [cards[0], (9, 1, 0, 481), (9, 1, 5, None), (8, 3, 600, 630), (7, 3, 620, 640)]
+    start = datetime(2024, 3, 1)
+    rows = [(j, m, start + timedelta(minutes=a), None if b is None else start + timedelta(minutes=b)) for j, m, a, b in cards]
+    found = {(r.job_id, r.mgr_id): (round(r.clocked_minutes, 6), round(r.labour_minutes, 6)) for r in intervals.shared_time(
+        spark.createDataFrame(rows, "job_id long, mgr_id long, in_ts timestamp_ntz, out_ts timestamp_ntz"), 8).collect()}
+    want = {}
+    for minute in range(3000):
+        for mgr in (1, 2, 3):
+            jobs = {j for j, m, a, b in cards if m == mgr and b is not None and a <= minute < b and b - a <= 480}
+            for job in jobs:
+                clocked, labour = want.get((job, mgr), (0, 0))
+                want[job, mgr] = (clocked + 1, labour + 1 / len(jobs))
+    assert found == {key: (clocked, round(labour, 6)) for key, (clocked, labour) in want.items()}
+    assert found[8, 3] == (30, 25) and found[7, 3] == (20, 15)
