@@ -8,10 +8,15 @@ each rule is reduced to a lookup that is unique on its own equi-join key and hol
 it offers; the jobs are then left-joined to each lookup (no row is multiplied) and ``least``
 of the ids is taken. The lookups derive from the pricing sheet, a dimension whose size is
 checked before it is broadcast.
+
+Several pricing sheets can be matched at once: ``within`` names columns that the jobs and the sheets'
+rows share, such as a sheet's time, and a job is then only offered rows that agree with it on them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,33 +42,36 @@ def exact_wave_candidates(jobs: DataFrame, config: DataFrame) -> DataFrame:
              .select("job_id", "client_id", "survey_id", "wave_id", "spm_id"))
 
 
-def sole_config_groups(config: DataFrame) -> DataFrame:
+def sole_config_groups(config: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """(client, survey) pairs holding exactly one pricing row, with that row's id and wave.
 
     Rows are counted, not distinct waves.
     """
-    return (config.groupBy("client_id", "survey_id")
+    return (config.groupBy(*within, "client_id", "survey_id")
                   .agg(F.count(F.lit(1)).alias("_n"), F.min("spm_id").alias("spm_id"),
                        F.first("wave_id").alias("wave_id"))
                   .where(F.col("_n") == 1)
-                  .select("client_id", "survey_id", "spm_id", "wave_id"))
+                  .select(*within, "client_id", "survey_id", "spm_id", "wave_id"))
 
 
-def override_offers(config: DataFrame, overrides: DataFrame) -> tuple[DataFrame, DataFrame]:
+def override_offers(config: DataFrame, overrides: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The two override lookups: scoped by (client, survey, wave), and whole-client by client.
 
     A scoped rule offers its pricing row only if that row has the rule's client and survey; a
     whole-client rule (NULL survey and wave) offers it if the row exists at all.
     """
-    cfg = config.select("spm_id", F.col("client_id").alias("_cc"), F.col("survey_id").alias("_cs"))
+    cfg = config.select(*within, "spm_id", F.col("client_id").alias("_cc"), F.col("survey_id").alias("_cs"))
     o = overrides.select("client_id", "survey_id", "wave_id", "spm_id")
     scoped = (o.where(F.col("survey_id").isNotNull() & F.col("wave_id").isNotNull())
                .join(cfg, (o.spm_id == cfg.spm_id) & (o.client_id == cfg._cc)
                      & (o.survey_id == cfg._cs))
-               .select(o.client_id, o.survey_id, o.wave_id, o.spm_id))
-    whole = (o.where(F.col("survey_id").isNull() & F.col("wave_id").isNull())
-              .join(cfg.select("spm_id"), "spm_id", "left_semi")
-              .select("client_id", "spm_id"))
+               .select(*within, o.client_id, o.survey_id, o.wave_id, o.spm_id))
+    whole = o.where(F.col("survey_id").isNull() & F.col("wave_id").isNull())
+    if within:
+        whole = whole.join(cfg.select(*within, "spm_id").distinct(), "spm_id")
+    else:
+        whole = whole.join(cfg, "spm_id", "left_semi")
+    whole = whole.select(*within, "client_id", "spm_id")
     return scoped, whole
 
 
@@ -84,24 +92,24 @@ def override_candidates(jobs: DataFrame, config: DataFrame, overrides: DataFrame
     return by_scope.unionByName(by_client)
 
 
-def rule_lookups(config: DataFrame, overrides: DataFrame) -> dict[str, tuple[list[str], DataFrame]]:
+def rule_lookups(config: DataFrame, overrides: DataFrame, within: Sequence[str] = ()) -> dict[str, tuple[list[str], DataFrame]]:
     """Per rule: the job columns it joins on, and a lookup unique on them holding the least id."""
-    wave = (config.groupBy("client_id", "survey_id", wave_key("wave_id").alias("_wave"))
+    wave = (config.groupBy(*within, "client_id", "survey_id", wave_key("wave_id").alias("_wave"))
                   .agg(F.min("spm_id").alias("wave")))
-    sole = sole_config_groups(config).select("client_id", "survey_id", F.col("spm_id").alias("sole"))
-    scoped, whole = override_offers(config, overrides)
-    scoped = scoped.groupBy("client_id", "survey_id", "wave_id").agg(F.min("spm_id").alias("scoped"))
-    whole = whole.groupBy("client_id").agg(F.min("spm_id").alias("client"))
+    sole = sole_config_groups(config, within).select(*within, "client_id", "survey_id", F.col("spm_id").alias("sole"))
+    scoped, whole = override_offers(config, overrides, within)
+    scoped = scoped.groupBy(*within, "client_id", "survey_id", "wave_id").agg(F.min("spm_id").alias("scoped"))
+    whole = whole.groupBy(*within, "client_id").agg(F.min("spm_id").alias("client"))
     return {
-        "wave": (["client_id", "survey_id", "_wave"], wave),
-        "sole": (["client_id", "survey_id"], sole),
-        "scoped": (["client_id", "survey_id", "wave_id"], scoped),
-        "client": (["client_id"], whole),
+        "wave": ([*within, "client_id", "survey_id", "_wave"], wave),
+        "sole": ([*within, "client_id", "survey_id"], sole),
+        "scoped": ([*within, "client_id", "survey_id", "wave_id"], scoped),
+        "client": ([*within, "client_id"], whole),
     }
 
 
 def match_rules(jobs: DataFrame, config: DataFrame, overrides: DataFrame,
-                keep_rules: bool = False) -> DataFrame:
+                keep_rules: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """Each staged row (repeats kept) with ``spm_id``, the least id any rule offers, and ``rule``,
     the first of wave, sole, scoped, client that offers it. Unmatched rows keep NULL in both.
 
@@ -109,7 +117,7 @@ def match_rules(jobs: DataFrame, config: DataFrame, overrides: DataFrame,
     per rule holding the least id that rule offers.
     """
     out = jobs.withColumn("_wave", wave_key("wave_id"))
-    for rule, (keys, lookup) in rule_lookups(config, overrides).items():
+    for rule, (keys, lookup) in rule_lookups(config, overrides, within).items():
         lk = small_side(lookup.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], rule))
         cond = None
         for i, k in enumerate(keys):

@@ -63,3 +63,20 @@ def rank_at_scale(df: DataFrame, metrics: dict[str, str]) -> DataFrame:
             "_value", (F.col("_above") + F.col("_before") + 1).alias(name)), "rank-places")
         df = df.join(small_side(ranks), F.col(metric).eqNullSafe(F.col("_value"))).drop("_value")
     return df
+
+
+def latest_moment(rows: DataFrame, at: str, moments: DataFrame) -> DataFrame:
+    """``rows`` with the latest of ``moments`` (one timestamp column, whose name it keeps) at or before their
+    timestamp ``at``; NULL where there is none.
+
+    Rows meet the moments of their own day and the last one before it by an equi-join on the day. Only the
+    days, a row for each, pass through one task.
+    """
+    (name,) = moments.columns
+    own = moments.where(F.col(name).isNotNull()).groupBy(F.to_date(name).alias("_day")).agg(F.collect_set(name).alias("_own"))
+    days = rows.select(F.to_date(at).alias("_day")).where(F.col("_day").isNotNull()).distinct().join(own, "_day", "full")
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(F.col("_day"), "_own", F.max(F.array_max("_own")).over(earlier).alias("_earlier"))
+    same_day = F.array_max(F.filter("_own", lambda moment: moment <= F.col(at)))
+    return (rows.join(days, F.to_date(at) == F.col("_day"), "left")
+                .withColumn(name, F.coalesce(same_day, "_earlier")).drop("_day", "_own", "_earlier"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from proofdesk.functions.dates import month_start
 from proofdesk.functions.text import clip_text
 from proofdesk.operators import matching
-from proofdesk.operators.windows import first_per_key, full_row_order
+from proofdesk.operators.windows import first_per_key, full_row_order, latest_moment
 from proofdesk.session import small_side
 from proofdesk.settings import LEDGER_COLUMNS, LEDGER_TEXT_WIDTHS, STAGED_COLUMNS
 
@@ -138,3 +138,24 @@ def reprice_ledger(current: DataFrame, config: DataFrame, overrides: DataFrame)
     return priced.select("job_id", "client_id", "survey_id", "wave_id", F.col("_booked").alias("spm_id"),
                          F.col("spm_id").alias("new_spm_id"),
                          *[c for fee in BOOKED_FEES for c in (fee, f"new_{fee}")], changed.alias("changed"))
+
+
+def price_ledger_at_job_date(current: DataFrame, sheets: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Every job of the ledger with its booked fees and those of the pricing sheet in force on its job date.
+
+    ``sheets`` holds the rows of all imported sheets, told apart by ``imported_ts``. A job's sheet is the latest
+    imported at or before its job date; ``changed`` is NULL for a job without one.
+    """
+    booked = current.select("job_id", "client_id", "survey_id", "wave_id", "job_date", F.col("spm_id").alias("_booked"), *BOOKED_FEES)
+    dated = latest_moment(booked, "job_date", sheets.select(F.col("imported_ts").alias("sheet_ts")))
+    sheets = sheets.withColumnRenamed("imported_ts", "sheet_ts")
+    fees = small_side(sheets.select(F.col("sheet_ts").alias("_sheet"), F.col("spm_id").alias("_spm"),
+                                    *[F.col(c).alias(f"then_{fee}") for fee, c in BOOKED_FEES.items()]))
+    priced = matching.match_rules(dated, sheets, overrides, within=["sheet_ts"]).join(
+        fees, (F.col("sheet_ts") == F.col("_sheet")) & (F.col("spm_id") == F.col("_spm")), "left")
+    same = F.lit(True)
+    for fee in BOOKED_FEES:
+        same = same & F.col(fee).eqNullSafe(F.col(f"then_{fee}"))
+    return priced.select("job_id", "client_id", "survey_id", "wave_id", "job_date", "sheet_ts", F.col("_booked").alias("spm_id"),
+                         F.col("spm_id").alias("then_spm_id"), *[c for fee in BOOKED_FEES for c in (fee, f"then_{fee}")],
+                         F.when(F.col("sheet_ts").isNotNull(), ~same).alias("changed"))

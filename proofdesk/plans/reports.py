@@ -290,6 +290,34 @@ def shopper_identity_clusters(jobs: DataFrame, ledger: DataFrame) -> DataFrame:
                  .select("shopper_id", F.col("component").alias("cluster_id"), "cluster_size"))
 
 
+def shopper_master(jobs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One record per person: all shopper ids that shared phone numbers connect, the latest known name, state and
+    ZIP code, each by itself, and the jobs of all ids.
+
+    A value that is NULL or blank is not known. Without a job date a row counts as the earliest; ties go to the
+    least value. Rows are reduced per shopper and job before those of a person meet.
+    """
+    details = ("shopper_first_name", "shopper_last_name", "shopper_state", "shopper_zip")
+    columns = ("shopper_id", "job_id", "job_date", *details)
+    # The later the job date, the less is left until this day.
+    left = F.coalesce(F.timestamp_diff("MICROSECOND", "job_date", F.lit("9999-12-31").cast("timestamp_ntz")), F.lit((1 << 63) - 1))
+    latest = [F.min(F.when(F.trim(c) != "", F.struct(left.alias("left"), F.col(c).alias("value")))).alias(c) for c in details]
+    rows = jobs.select(*columns).unionByName(ledger.select(*columns)).where(F.col("shopper_id").isNotNull())
+    per_job = rows.groupBy("shopper_id", "job_id").agg(F.min("job_date").alias("first"), F.max("job_date").alias("last"), *latest)
+    groups = shopper_identity_clusters(jobs, ledger).select("shopper_id", "cluster_id")
+    known = stored(per_job.join(groups, "shopper_id", "left").withColumn("person_id", F.coalesce("cluster_id", "shopper_id")),
+                   "shopper-jobs")
+    ids = (known.select("person_id", "shopper_id").distinct()
+                .groupBy("person_id").agg(F.sort_array(F.collect_list("shopper_id")).alias("shopper_ids")))
+    by_job = known.groupBy("person_id", "job_id").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                                      *[F.min(c).alias(c) for c in details])
+    people = by_job.groupBy("person_id").agg(
+        F.count("job_id").alias("jobs"), F.to_date(F.min("first")).alias("first_job"), F.to_date(F.max("last")).alias("last_job"),
+        *[F.min(c).alias(c) for c in details])
+    return people.join(ids, "person_id").select("person_id", "shopper_ids", *[F.col(f"{c}.value").alias(c) for c in details],
+                                                "jobs", "first_job", "last_job")
+
+
 # ---------------------------------------------------------------- imports over time
 
 FEES = ("approved_fee", "max_fee", "reimbursement", "fee")

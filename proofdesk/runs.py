@@ -463,6 +463,11 @@ def reprice_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.reprice_ledger(ledger.ledger_latest_per_job(t.job_ledger), t.survey_config, t.match_overrides)
 
 
+def price_ledger_at_job_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ledger.price_ledger_at_job_date(ledger.ledger_latest_per_job(t.job_ledger), t.pricing_imports, t.match_overrides)
+
+
 def survey_wave_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.survey_wave_price_drift(Tables(spark, tables_dir).pricing_imports)
 
@@ -544,6 +549,11 @@ def shopper_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.shopper_identity_clusters(t.staged_jobs, t.job_ledger)
 
 
+def shopper_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return reports.shopper_master(t.staged_jobs, t.job_ledger)
+
+
 # ---------------------------------------------------------------- models
 
 def estimate_minutes_model(spark: SparkSession, tables_dir: str) -> DataFrame:

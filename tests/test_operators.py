@@ -11,6 +11,7 @@ from proofdesk import runs
 from proofdesk.functions.text import phone_key
 from proofdesk.operators import intervals
 from proofdesk.operators.quantiles import exact_quantiles
+from proofdesk.operators.windows import latest_moment
 from proofdesk.sources.tables import Tables
 
 
@@ -99,6 +100,40 @@ def test_identity_clusters_match_union_find(spark, small):
     assert got == want
 
 
+def test_shopper_master_equals_a_loop_over_people(spark, odd):
+    t = Tables(spark, odd)
+    person = {r.shopper_id: r.cluster_id for r in runs.shopper_identity_clusters(spark, odd).collect()}
+    columns = ["shopper_id", "job_id", "job_date", "shopper_first_name", "shopper_last_name", "shopper_state", "shopper_zip"]
+    people = defaultdict(list)
+    for r in t.staged_jobs.select(*columns).unionByName(t.job_ledger.select(*columns)).where("shopper_id is not null").collect():
+        people[person.get(r.shopper_id, r.shopper_id)].append(r)
+
+    def latest(rows, column):
+        known = [(r.job_date or datetime.min, r[column]) for r in rows if (r[column] or "").strip(" ")]
+        last = max((d for d, _ in known), default=None)
+        return min((v for d, v in known if d == last), key=str.encode, default=None)
+
+    want = []
+    for who, rows in people.items():
+        days = [r.job_date.date() for r in rows if r.job_date]
+        want.append((who, sorted({r.shopper_id for r in rows}), *(latest(rows, c) for c in columns[3:]),
+                     len({r.job_id for r in rows} - {None}), min(days, default=None), max(days, default=None)))
+    got = runs.shopper_master(spark, odd)
+    assert got.columns[:2] == ["person_id", "shopper_ids"]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == sorted(want, key=lambda r: r[0])
+
+
+def test_latest_moment_within_and_before_the_day(spark):
+    draw = random.Random(3)
+    def moment():
+        return datetime(2024, 3, 1) + timedelta(hours=draw.randrange(24 * 12))
+    moments, rows = [moment() for _ in range(9)] + [None], [(i, moment()) for i in range(200)] + [(200, None), (201, datetime(2020, 1, 1))]
+    found = latest_moment(spark.createDataFrame(rows, "id int, at timestamp_ntz"), "at",
+                          spark.createDataFrame([(m,) for m in moments], "since timestamp_ntz"))
+    want = [(i, at, max((m for m in moments if m and at and m <= at), default=None)) for i, at in rows]
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == want
+
+
 def test_time_is_shared_among_jobs_clocked_at_once(spark):
     # made-up cards in minutes of one day, some over midnight, repeated, touching, too long or without an end
     draw = random.Random(12)
