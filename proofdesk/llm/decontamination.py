@@ -1,7 +1,7 @@
 """Documents that hold benchmark passages, also with other numbers, names or units.
 
-A text becomes a template: numbers, names (capitalised words inside a sentence) and units after a
-number turn into typed placeholders, the rest into lower-case words. Windows of five template words
+A text becomes a template: numbers, names (capitalised words inside a sentence, but not nouns that follow a German
+determiner) and units after a number turn into typed placeholders, the rest into lower-case words. Windows of five template words
 are hashed and joined with those of the benchmark; so are windows of the words as they stand, which find
 exact copies where a passage has few plain words, and of a template in which capitalised words at the start
 of a sentence are names too. Windows of one passage that meet at about the same
@@ -42,9 +42,13 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), rf"(?:[^{kept}.:/]|[.:/](?![0-9])|(?<![0-9])[.:/])++"), "")
 
 
+# German writes every noun with a capital. One that follows a determiner, with or without an adjective between, is no name.
+DETERMINER = (r"(?i:d(?:er|ie|as|e[nms])|(?:k?ein|[mds]ein|ihr|unser|euer|welch|dies|jed|jen|all|viel|wenig|manch|solch|einig|mehrer|beid)"
+              r"(?:e[nmrs]?)?|im|zum|zur|vom|beim|ins)")
+NO_NOUN = rf"(?<!(?<!\p{{L}}){DETERMINER} (?:\p{{Ll}}{{2,20}}e[nmrs]? )?\p{{Lu}})"
 # Each pattern starts with what is rare in prose and looks back from there, which keeps scans fast.
-A_NAME = r"\p{Lu}(?<=[\p{L}0-9,;] \p{Lu})\p{Ll}++(?!\p{L})"
-AN_OPENING = rf"\p{{Lu}}(?<![\p{{L}}0-9{MARKS}]\p{{Lu}})\p{{Ll}}++(?!\p{{L}})"
+A_NAME = rf"\p{{Lu}}(?<=[\p{{L}}0-9,;] \p{{Lu}}){NO_NOUN}\p{{Ll}}++(?!\p{{L}})"
+AN_OPENING = rf"\p{{Lu}}(?<![\p{{L}}0-9{MARKS}]\p{{Lu}}){NO_NOUN}\p{{Ll}}++(?!\p{{L}})"
 # Units may follow their number without a blank.
 A_UNIT = rf"(?i:{'|'.join(UNITS)})(?![\p{{L}}0-9])"
 A_NUMBER = r"[0-9](?<![\p{L}0-9][0-9])[0-9]*+(?:[.:/][0-9]++)*+(?:(?!\p{L})|(?=" + A_UNIT + "))"
