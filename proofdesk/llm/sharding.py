@@ -3,7 +3,7 @@
 Records are ordered by the hash of their text, so shards are a random split and copies of a text
 lie side by side. A sample in which a record's chance follows its size gives the quantile
 boundaries, and records are dealt to the ranges between them. Ranges are then weighed exactly;
-one that holds too much, because of a very frequent text, is subdivided by a hash of the id. Running sums
+one that holds too much, because of a very frequent text, is subdivided by a hash of the row's number, as ids may repeat. Running sums
 within each part, on top of the sums of the parts before it, place every record exactly.
 
 Records above the mean size go first; the rest fills what each shard lacks. So shards differ by
@@ -62,7 +62,7 @@ def _placed(records: DataFrame, shards: int) -> DataFrame:
                        F.ceil(F.col("rows") / (2 * RANGE_ROWS))).cast("long")
     split = stored(weighed.select("large", "range", parts.alias("parts")), "shard-ranges")
     dealt = stored(dealt.join(split, ["large", "range"]).withColumn(
-        "part", F.pmod(F.xxhash64("tie"), "parts")).drop("parts"), "shard-records")
+        "part", F.pmod(F.xxhash64("row"), "parts")).drop("parts"), "shard-records")
     cell = ["large", "range", "part"]
     ahead = Window.partitionBy("large").orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     before = stored(dealt.groupBy(*cell).agg(F.sum("size").alias("bytes")).select(
@@ -76,7 +76,7 @@ def _placed(records: DataFrame, shards: int) -> DataFrame:
 
 
 def _shards(records: DataFrame, shards: int) -> DataFrame:
-    """``records`` (order, tie, size and others) with their shard and slot."""
+    """``records`` (row, order, tie, size and others) with their shard and slot."""
     mean = records.agg(F.avg("size")).first()[0] or 0.0
     placed = stored(_placed(records.withColumn("large", F.col("size") > mean), shards), "shard-placed")
     sums = {r["large"]: r["bytes"] for r in placed.groupBy("large").agg(F.sum("size").alias("bytes")).collect()}
@@ -101,12 +101,13 @@ def shard(docs: DataFrame, shards: int = 24) -> DataFrame:
 
     Law ``bytes``: shards hold nearly equal sums of sizes. Slots count from 0 in each shard without
     gaps. A null text has no bytes and the checksum of an empty one. Rows equal in id and text are
-    interchangeable. Reruns agree. ``grown_shard`` is null, as one more shard moves records between
+    interchangeable. Reruns over the same files agree. ``grown_shard`` is null, as one more shard moves records between
     all shards. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     records = stored(docs.select("doc_id", record_size(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-                                 F.xxhash64(text).alias("order"), F.xxhash64("doc_id").alias("tie")), "shard-sizes")
+                                 F.xxhash64(text).alias("order"), F.xxhash64("doc_id").alias("tie"),
+                                 F.monotonically_increasing_id().alias("row")), "shard-sizes")
     return _shards(records, shards).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
@@ -120,9 +121,9 @@ def sharded_rows(docs: DataFrame, shards: int = 24) -> DataFrame:
     """
     numbered, row = numbered_rows(docs)
     place = free_name(numbered, "place")
-    records = stored(numbered.select(F.col(row).alias("_row"), record_size(F.col("text")).alias("size"),
+    records = stored(numbered.select(F.col(row).alias("row"), record_size(F.col("text")).alias("size"),
                                      F.xxhash64(F.coalesce("text", F.lit(""))).alias("order"),
                                      F.xxhash64("doc_id").alias("tie")), "shard-sizes")
-    found = _shards(records, shards).select(F.col("_row").alias(row), F.struct("shard", "slot").alias(place))
+    found = _shards(records, shards).select(F.col("row").alias(row), F.struct("shard", "slot").alias(place))
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     return numbered.join(found, row).select(*kept, F.col(f"{place}.shard").cast("int").alias("shard"), F.col(f"{place}.slot").alias("slot"))
