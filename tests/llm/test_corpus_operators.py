@@ -137,6 +137,13 @@ def test_units_glued_to_numbers(spark):
     assert leaked(spark, asked, "So: mix 9 kg of sand with 45ml of oil, then carry it 1.5KM to the mill.") == [0]
 
 
+def test_german_nouns_are_no_names(spark):
+    # made-up questions: another one of the same build, the same with another name, an exact copy
+    asked = "Welche Stadt ist die Hauptstadt von Frankreich und wie viele Menschen wohnen dort?"
+    assert leaked(spark, asked, "Welche Farbe ist die Lieblingsfarbe von Paul und wie viele Hunde wohnen dort?",
+                  asked.replace("Frankreich", "Spanien"), f"Zum Nachdenken. {asked} Mehr im Buch.") == [1, 2]
+
+
 def test_licence_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only AND BSD-3-Clause") == [frozenset({"mit"}), frozenset({"gpl", "bsd"})]
     assert licenses.evaluate("(MIT OR Apache-2.0) AND GPL-2.0 WITH Classpath-exception-2.0") == [
@@ -230,6 +237,34 @@ def test_assigned_values_of_any_kind_are_secrets(spark):
     assert sorted((r.doc_id, r.value) for r in found) == [(i, values[i % 3]) for i in range(60)]
 
 
+def test_fillers_are_dropped_and_keys_that_stand_alone_found(spark):
+    draw = random.Random(9)
+    def key():
+        return "".join(draw.choices("0123456789abcdef", k=40))
+    # made-up keys, a filler assigned to telling and to other names, and keys without a name
+    rows = [(i, f'{words(draw, 9)} token = "{key()}" {words(draw, 5)} colour = None order {draw.randrange(10**17, 10**18)}') for i in range(60)]
+    rows += [(100 + i, f"{words(draw, 9)} password = None {words(draw, 5)}") for i in range(5)]
+    rows += [(200 + i, f"{words(draw, 9)} {key()} {words(draw, 5)}") for i in range(5)]
+    found = secrets.secrets(spark.createDataFrame([(*r, "src") for r in rows], "doc_id long, text string, source string")).collect()
+    assert sorted(r.doc_id for r in found) == [*range(60), *range(200, 205)]
+
+
+def test_dictionary_counts_all_texts_but_no_copies(spark):
+    draw = random.Random(10)
+    texts = [f"{words(draw, 3)} common {i}" for i in range(600)] + ["repeated filler"] * 300 + [None, ""]
+    known = secrets.dictionary(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert "common" in known and not known & {"repeated", "filler"}
+
+
+def test_equal_rows_without_id_are_split(spark):
+    records = spark.range(4000).select(F.col("id").alias("row"), F.lit(10).cast("long").alias("size"), F.lit(False).alias("large"),
+                                       F.when(F.col("id") < 3000, 7).otherwise(F.xxhash64("id")).cast("long").alias("order"),
+                                       F.lit(42).cast("long").alias("tie"))
+    placed = sharding._placed(records, 4)
+    assert placed.count() == 4000
+    assert placed.groupBy("range", "part").count().agg(F.max("count")).first()[0] < 1000
+
+
 @pytest.mark.parametrize("size", [1.0, 1e-7])
 def test_nearest_vectors_against_brute_force(spark, size):
     draw = np.random.default_rng(7)
