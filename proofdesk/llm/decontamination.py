@@ -45,7 +45,7 @@ def _words(text: Column) -> Column:
 # German writes every noun with a capital. One that follows a determiner, with or without an adjective between, is no name.
 DETERMINER = (r"(?i:d(?:er|ie|as|e[nms])|(?:k?ein|[mds]ein|ihr|unser|euer|welch|dies|jed|jen|all|viel|wenig|manch|solch|einig|mehrer|beid)"
               r"(?:e[nmrs]?)?|im|zum|zur|vom|beim|ins)")
-NO_NOUN = rf"(?<!(?<!\p{{L}}){DETERMINER} (?:\p{{Ll}}{{2,20}}e[nmrs]? )?\p{{Lu}})"
+NO_NOUN = rf"(?=\p{{Ll}})(?<!(?<!\p{{L}}){DETERMINER} (?:\p{{Ll}}{{2,20}}e[nmrs]? )?\p{{Lu}})"
 # Each pattern starts with what is rare in prose and looks back from there, which keeps scans fast.
 A_NAME = rf"\p{{Lu}}(?<=[\p{{L}}0-9,;] \p{{Lu}}){NO_NOUN}\p{{Ll}}++(?!\p{{L}})"
 AN_OPENING = rf"\p{{Lu}}(?<![\p{{L}}0-9{MARKS}]\p{{Lu}}){NO_NOUN}\p{{Ll}}++(?!\p{{L}})"
