@@ -338,3 +338,15 @@ def test_stray_quotes_and_unclosed_tags():
                         ('<a href=">one</a>two', ["onetwo"])):
         assert [b.text for b in pages.blocks_of(html)] == texts
     assert "end" in pages.blocks_of("<p " * 40_000 + "end")[-1].text
+
+
+def test_hits_of_passages_are_not_broadcast(spark):
+    # made-up passage and documents; one text is repeated under one id, and one id has two texts
+    passage = "the quiet baker sold seven warm loaves before the old bridge opened again"
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so {passage}"), (1, f"so {passage}"), (2, "nothing here"), (3, passage), (3, "other words"), (4, None)],
+                                 "doc_id long, text string")
+    found = decontamination.leaks(docs, benchmark)
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found.collect()) == [(1, 1, 1), (3, 1, 0)]
+    joins = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [key" in joins
