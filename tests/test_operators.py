@@ -152,3 +152,24 @@ def test_time_is_shared_among_jobs_clocked_at_once(spark):
                 want[job, mgr] = (clocked + 1, labour + 1 / len(jobs))
     assert found == {key: (clocked, round(labour, 6)) for key, (clocked, labour) in want.items()}
     assert found[8, 3] == (30, 25) and found[7, 3] == (20, 15)
+
+
+def test_shared_time_reads_and_sorts_the_cards_once(spark, small):
+    plan = runs.job_labour_minutes(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_jobs_of_several_reviewers_in_one_pass(spark, odd):
+    t = Tables(spark, odd)
+    jobs, staff = defaultdict(list), {r.mgr_id for r in t.reviewers.collect() if r.is_proofer}
+    for c in t.timecards.collect():
+        jobs[c.job_id].append(c)
+    last = {r.job_id: r.mgr_id for r in runs.last_card_per_job(spark, odd).collect()}
+    want = []
+    for job, cards in jobs.items():
+        who = {c.mgr_id for c in cards}
+        if len(who) > 1:
+            want.append((job, len(who), len(cards), len(who & staff), last[job]))
+    found = runs.multi_reviewer_jobs(spark, odd)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet [job_id") == 1
