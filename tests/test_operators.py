@@ -72,6 +72,24 @@ def test_overlap_pairs_match_all_pairs(spark, odd):
     assert runs.timecard_overlaps(spark, odd).count() == want
 
 
+def test_overlap_pairs_equal_a_loop_over_all_cards(spark):
+    rnd = random.Random(5)
+    start = datetime(2024, 3, 1, 23)
+    cards = []  # made up: ties, copies, fractions of seconds, and a card left open for days
+    for i in range(150):
+        begin = start + timedelta(minutes=rnd.randrange(0, 600, 5), microseconds=rnd.choice([0, 0, 700_000]))
+        cards.append((rnd.randrange(40), rnd.choice([1, 1, 2]), begin, begin + timedelta(minutes=rnd.choice([5, 20, 90]), microseconds=1)))
+    cards += cards[:20] + cards[:5] * 3 + [(99, 1, start - timedelta(days=3), start + timedelta(hours=2)), (98, 1, start, None), (97, 1, start, start)]
+    valid = sorted((c for c in cards if c[3] and c[3] > c[2]), key=lambda c: (c[1], c[2], c[3], c[0]))
+    want = []
+    for i, a in enumerate(valid):
+        for b in valid[i + 1:]:
+            if a[1] == b[1] and b[2] < a[3]:
+                want.append((a[1], a[0], *a[2:], b[0], *b[2:], (min(a[3], b[3]) - b[2]) // timedelta(seconds=1)))
+    got = intervals.overlapping_pairs(spark.createDataFrame(cards, "job_id bigint, mgr_id bigint, in_ts timestamp_ntz, out_ts timestamp_ntz"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_identity_clusters_match_union_find(spark, small):
     t = Tables(spark, small)
     links = []

@@ -24,3 +24,9 @@ def test_no_nested_loops_or_python(spark, small, name):
 def test_scans_are_pruned(spark, small):
     text = plan_text(runs.reviewer_minutes_by_period(spark, small))
     assert "ReadSchema: struct<mgr_id:bigint,in_ts:timestamp_ntz,out_ts:timestamp_ntz>" in text
+
+
+def test_overlapping_pairs_take_no_calendar_fields(spark, small):
+    plan = runs.timecard_overlaps(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    above, join, below = plan.partition("Join Inner")
+    assert join and "hour(" in below and "hour(" not in above, plan
